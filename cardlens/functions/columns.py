@@ -28,7 +28,7 @@ def clean_price(c: str | Column) -> Column:
 def parse_ymd(c: str | Column) -> Column:
     """A YYYY-MM-DD string read as a calendar date; anything else (``bad``, ``0000-00-00``) is null."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 # A date written in a file name, as YYYY-MM-DD or YYYY_MM_DD (one separator throughout).
@@ -41,7 +41,7 @@ def file_date(name: str | Column) -> Column:
     y = F.regexp_extract(name, FILE_DATE_PATTERN, 1)
     m = F.regexp_extract(name, FILE_DATE_PATTERN, 3)
     d = F.regexp_extract(name, FILE_DATE_PATTERN, 4)
-    return F.when(y != "", F.try_to_date(F.concat_ws("-", y, m, d), F.lit("yyyy-MM-dd")))
+    return F.when(y != "", F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-MM-dd"))
 
 
 def month_start(d: str | Column) -> Column:
@@ -50,8 +50,9 @@ def month_start(d: str | Column) -> Column:
 
 
 def word_count(c: str | Column) -> Column:
-    """Maximal runs of non-whitespace characters, Unicode whitespace as separators; 0 for null."""
-    return F.coalesce(F.regexp_count(_col(c), F.lit(r"(?U)\S+")), F.lit(0)).cast("int")
+    """Maximal runs of non-whitespace characters, Unicode whitespace (and the ASCII separator
+    controls) as separators; 0 for null."""
+    return F.coalesce(F.regexp_count(_col(c), F.lit(r"(?U)[^\s\x1c-\x1f]+")), F.lit(0)).cast("int")
 
 
 # A token is a run of Unicode word characters or one character that is neither word nor space.
@@ -76,7 +77,7 @@ def seeded_order_key(seed: int | str, *parts: str | Column) -> Column:
 
 def unicode_strip(c: str | Column) -> Column:
     """Strip leading and trailing Unicode whitespace, CR and LF included."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
 
 
 def empty_if_null(c: str | Column) -> Column:
