@@ -9,6 +9,10 @@ PRICE_PANEL = (
     "`source_file` STRING, `landed_at` TIMESTAMP_NTZ"
 )
 
+PRICE_PANEL_COLUMNS = ["id", "name", "desc", "set_name", "set_code", "set_rarity", "set_price",
+                       "tcgplayer_price", "tcg_months_since_rel", "time_pulled", "date_pulled",
+                       "source_file", "landed_at"]
+
 CARD_SET = "STRUCT<set_name: STRING, set_code: STRING, set_rarity: STRING, set_rarity_code: STRING, set_price: STRING>"
 CARD_PRICE = ("STRUCT<tcgplayer_price: STRING, ebay_price: STRING, amazon_price: STRING, "
               "coolstuffinc_price: STRING>")

@@ -1,0 +1 @@
+"""Structured Streaming jobs over landed daily price files."""
