@@ -98,7 +98,13 @@ def status_domain_fills(spark: SparkSession, root: str) -> DataFrame:
 
 def first_printing_latest_payload(spark: SparkSession, root: str) -> DataFrame:
     """Per card of the latest payload with a valid TCG date: its earliest-dated first printing."""
-    x = C.explode_sets(C.latest_payload(_feed(spark, root)))
+    return first_printings(C.latest_payload(_feed(spark, root)))
+
+
+def first_printings(feed: DataFrame) -> DataFrame:
+    """Per card: the printing row with the smallest (TCG date, position, set index) among rows with a
+    parseable TCG date; cards without one are dropped."""
+    x = C.explode_sets(feed)
     x = x.withColumn("tcg_date", parse_ymd(C.first_misc("tcg_date"))).where(F.col("tcg_date").isNotNull())
     best = F.min(F.struct("tcg_date", "position", "set_index", F.col("s.set_name").alias("set_name"),
                           F.col("s.set_code").alias("set_code"), F.col("s.set_rarity").alias("set_rarity")))
