@@ -36,7 +36,7 @@ def latest_payload(feed: DataFrame) -> DataFrame:
     latest = feed.agg(F.max("pulled_at")).first()[0]
     if latest is None:
         return feed.where(F.lit(False))
-    return feed.where(F.col("pulled_at") == F.lit(latest))
+    return feed.where(F.col("pulled_at") == F.lit(latest).cast(feed.schema["pulled_at"].dataType))
 
 
 def explode_sets(feed: DataFrame) -> DataFrame:

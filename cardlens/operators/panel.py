@@ -34,11 +34,17 @@ def latest_times(df: DataFrame, n: int, time_col: str = "time_pulled") -> list:
     return [r[0] for r in rows]
 
 
+def typed_literal(df: DataFrame, col: str, value) -> F.Column:
+    """A literal of the column's own type, so a comparison needs no cast and can be pushed into
+    the scan (a Python datetime would otherwise become a session-zone timestamp)."""
+    return F.lit(value).cast(df.schema[col].dataType)
+
+
 def in_times(df: DataFrame, times: list, time_col: str = "time_pulled") -> DataFrame:
     """Rows whose time is one of ``times``; an empty list keeps nothing."""
     if not times:
         return df.where(F.lit(False))
-    return df.where(F.col(time_col).isin(times))
+    return df.where(F.col(time_col).isin([typed_literal(df, time_col, t) for t in times]))
 
 
 def recent_metrics(daily: DataFrame, floor: float = 0.5, min_points: int = 3,
