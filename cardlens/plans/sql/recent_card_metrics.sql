@@ -10,8 +10,8 @@ kept AS (
 ret AS (
   SELECT *, (price - lag(price) OVER w) / lag(price) OVER w AS r
   FROM kept WINDOW w AS (PARTITION BY id ORDER BY time_pulled))
-SELECT id, arg_min(name, time_pulled) AS name, arg_max(price, time_pulled) AS current_price,
+SELECT id, arg_min_null(name, time_pulled) AS name, arg_max_null(price, time_pulled) AS current_price,
        stddev_samp(r) AS volatility,
-       (arg_max(price, time_pulled) - arg_min(price, time_pulled)) / arg_min(price, time_pulled) AS momentum,
+       (arg_max_null(price, time_pulled) - arg_min_null(price, time_pulled)) / arg_min_null(price, time_pulled) AS momentum,
        max(abs(r)) AS max_move, count(*) AS points
 FROM ret GROUP BY id HAVING count(*) >= 3

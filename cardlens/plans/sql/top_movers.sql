@@ -3,8 +3,8 @@ WITH daily AS (
   SELECT id, time_pulled, min(name) AS name, max(tcgplayer_price) AS price
   FROM price_panel GROUP BY id, time_pulled),
 f AS (
-  SELECT id, arg_min(name, time_pulled) AS name, arg_min(price, time_pulled) AS first_price,
-         arg_max(price, time_pulled) AS last_price
+  SELECT id, arg_min_null(name, time_pulled) AS name, arg_min_null(price, time_pulled) AS first_price,
+         arg_max_null(price, time_pulled) AS last_price
   FROM daily WHERE price IS NOT NULL GROUP BY id HAVING count(*) >= 2),
 c AS (SELECT *, last_price - first_price AS change FROM f),
 r AS (
