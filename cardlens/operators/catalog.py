@@ -7,7 +7,7 @@ physical order of a shuffle's output.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions import domains as D
@@ -31,6 +31,16 @@ def distinct_elements(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["pulled_at", "position"])
 
 
+def clustered_elements(feed: DataFrame) -> DataFrame:
+    """Elements hash-partitioned by (card, payload) with copies dropped inside each partition.
+
+    Every later step of a printing job (explode, per-printing grouping, per-card counts) groups by
+    keys that start with (id, pulled_at), so this is the only shuffle those jobs need. A card holds
+    a few elements per payload, so even a card with thousands of printings is a handful of rows
+    here; its printings are generated after the shuffle, inside the task."""
+    return feed.repartition("id", "pulled_at").dropDuplicates(["id", "pulled_at", "position"])
+
+
 def latest_payload(feed: DataFrame) -> DataFrame:
     """Rows of the greatest ``pulled_at``; the time is found first so the scan can skip the rest."""
     latest = feed.agg(F.max("pulled_at")).first()[0]
@@ -63,22 +73,27 @@ def first_non_null(value: str, *order: str) -> Column:
     return F.min(F.when(F.col(value).isNotNull(), F.struct(*[F.col(o) for o in order], F.col(value))))[value]
 
 
-def dedup_printings(printings: DataFrame, counts_before: bool = True) -> DataFrame:
-    """One row per (card, pull, set name, rarity) with its first row's position and set index and
-    the first non-null set code; null keys form their own groups.
+def dedup_printings(printings: DataFrame, counts_before: bool = True, carry: tuple = ()) -> DataFrame:
+    """One row per (card, pull, set name, rarity) with its first row's position and set index, the
+    first non-null set code and the ``carry`` columns of that first row; null keys form their own
+    groups.
 
     ``num_printings`` and ``num_rarities`` count rows and distinct non-null rarities of the card
-    and pull, before deduplication when ``counts_before`` and after it otherwise."""
+    and pull, before deduplication when ``counts_before`` and after it otherwise. The counts are
+    windows over (card, pull), so on input clustered by those keys nothing is shuffled again."""
     keys = ["card_id", "pulled_at", "set_name", "rarity"]
-    first = F.min(F.struct("position", "set_index"))
+    first = F.min(F.struct("position", "set_index", *carry))
     g = printings.groupBy(*keys).agg(
-        first["position"].alias("first_position"), first["set_index"].alias("first_set_index"),
+        first.alias("_first"),
         first_non_null("set_code", "position", "set_index").alias("set_code"),
         F.count(F.lit(1)).alias("_rows"))
-    per_card = g.groupBy("card_id", "pulled_at").agg(
-        (F.sum("_rows") if counts_before else F.count(F.lit(1))).cast("long").alias("num_printings"),
-        F.count_distinct("rarity").alias("num_rarities"))
-    return g.join(per_card, on=["card_id", "pulled_at"], how="inner").drop("_rows")
+    card = Window.partitionBy("card_id", "pulled_at")
+    counted = (F.sum("_rows") if counts_before else F.count(F.lit(1))).over(card)
+    return g.select(
+        *keys, F.col("_first.position").alias("first_position"), F.col("_first.set_index").alias("first_set_index"),
+        *[F.col(f"_first.{c}").alias(c) for c in carry], "set_code",
+        counted.cast("long").alias("num_printings"),
+        F.size(F.collect_set("rarity").over(card)).cast("long").alias("num_rarities"))
 
 
 def vendor_spread(df: DataFrame) -> DataFrame:

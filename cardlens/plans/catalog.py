@@ -26,7 +26,7 @@ def flatten_printings(spark: SparkSession, root: str) -> DataFrame:
 def dedup_printings(spark: SparkSession, root: str) -> DataFrame:
     """One row per card, set and rarity of each payload for cards with a release date string,
     with printing counts taken before deduplication."""
-    p = C.flatten_printings(_feed(spark, root))
+    p = C.flatten_printings(C.clustered_elements(tables.card_feed(spark, root)))
     kept = p.where(F.col("tcg_date").isNotNull() | F.col("ocg_date").isNotNull())
     return C.dedup_printings(kept, counts_before=True).select(
         "card_id", "pulled_at", "set_name", "rarity", "first_position", "first_set_index", "set_code",
@@ -35,20 +35,10 @@ def dedup_printings(spark: SparkSession, root: str) -> DataFrame:
 
 def set_level_table(feed: DataFrame) -> DataFrame:
     """Narrow set-level snapshot rows: first row per card, set and rarity; counts after dedup."""
-    p = C.flatten_printings(feed).select(
-        "card_id", "pulled_at", "position", "set_index", "name", "set_name", "set_code", "rarity",
-        "rarity_code", "price")
-    keys = ["card_id", "pulled_at", "set_name", "rarity"]
-    first = F.min(F.struct("position", "set_index", "name", "rarity_code", "price"))
-    g = p.groupBy(*keys).agg(first.alias("_first"),
-                             C.first_non_null("set_code", "position", "set_index").alias("set_code"))
-    per_card = g.groupBy("card_id", "pulled_at").agg(
-        F.count(F.lit(1)).alias("num_printings"), F.count_distinct("rarity").alias("num_rarities"))
-    out = g.join(per_card, on=["card_id", "pulled_at"], how="inner")
-    return out.select(
-        "card_id", F.col("_first.name").alias("name"), "set_name", "rarity",
-        F.col("_first.rarity_code").alias("rarity_code"), F.col("_first.price").alias("price"),
-        F.col("pulled_at").alias("time_pulled"), "set_code", "num_printings", "num_rarities")
+    p = C.flatten_printings(C.clustered_elements(feed))
+    g = C.dedup_printings(p, counts_before=False, carry=("name", "rarity_code", "price"))
+    return g.select("card_id", "name", "set_name", "rarity", "rarity_code", "price",
+                    F.col("pulled_at").alias("time_pulled"), "set_code", "num_printings", "num_rarities")
 
 
 SET_LEVEL_COLUMNS = ["card_id", "name", "set_name", "rarity", "rarity_code", "price", "time_pulled",
@@ -260,41 +250,39 @@ SNAPSHOT_COLUMNS = [
 ]
 
 
+ELEMENT_FIELDS = ["name", "desc", "pend_desc", "monster_desc", "type", "humanReadableCardType", "frameType",
+                  "race", "archetype", "atk", "def", "level", "attribute", "linkval", "linkmarkers", "scale",
+                  "card_prices", "banlist_info", "misc_info"]
+
+
 def catalog_snapshot(feed: DataFrame) -> DataFrame:
     """The deduplicated 56-column feature snapshot of every payload.
 
     Steps in order: flatten printings, keep cards with a release date string, count printings and
     rarities, keep the first row per (card, set, rarity) with its first non-null set code, add
     spread, release and text features, check domains (so an unknown status ends as Not Banned and
-    an unknown rarity as null), fill, and give every row its card's latest name."""
-    x = C.explode_sets(feed)
-    raw_tcg, raw_ocg = C.first_misc("tcg_date"), C.first_misc("ocg_date")
-    x = x.where(raw_tcg.isNotNull() | raw_ocg.isNotNull())
-    keys = ["id", "pulled_at", "s.set_name", "s.set_rarity"]
-    x = x.withColumn("_set_name", F.col("s.set_name")).withColumn("_rarity", F.col("s.set_rarity"))
-    gkeys = ["id", "pulled_at", "_set_name", "_rarity"]
-    del keys
-    first = F.min(F.struct("position", "set_index", F.col("s.set_rarity_code").alias("rarity_code"),
-                           F.col("s.set_price").alias("set_price"))).alias("_first")
-    code = F.min(F.when(F.col("s.set_code").isNotNull(),
-                        F.struct("position", "set_index", F.col("s.set_code").alias("set_code"))))["set_code"]
-    g = x.groupBy(*gkeys).agg(first, code.alias("set_code"), F.count(F.lit(1)).alias("_rows"))
-    counts = g.groupBy("id", "pulled_at").agg(
-        F.sum("_rows").cast("long").alias("num_printings"), F.count_distinct("_rarity").alias("num_rarities"))
-    # the card fields of the element that holds each group's first printing row
-    elem = C.distinct_elements(feed).drop("card_sets")
-    g = g.join(counts, on=["id", "pulled_at"], how="inner").withColumn("position", F.col("_first.position"))
-    rows = g.join(elem, on=["id", "pulled_at", "position"], how="inner")
-    rows = C.vendor_spread(rows.select("*", *[clean_price(C.first_vendor(v)).alias(v) for v in C.VENDORS]))
+    an unknown rarity as null), fill, and give every row its card's latest name.
+
+    Elements are shuffled once, by (card, payload); the printings, their grouping and the counts
+    stay inside those partitions. Card names come from a narrow aggregate with one row per card,
+    which adaptive execution broadcasts when it is small."""
+    dated = C.first_misc("tcg_date").isNotNull() | C.first_misc("ocg_date").isNotNull()
+    x = C.explode_sets(C.clustered_elements(feed).where(dated)).select(
+        F.col("id").alias("card_id"), "pulled_at", "position", "set_index",
+        F.col("s.set_name").alias("set_name"), F.col("s.set_rarity").alias("rarity"),
+        F.col("s.set_code").alias("set_code"), F.col("s.set_rarity_code").alias("rarity_code"),
+        F.col("s.set_price").alias("set_price"), *ELEMENT_FIELDS)
+    g = C.dedup_printings(x, counts_before=True, carry=("rarity_code", "set_price", *ELEMENT_FIELDS))
+    rows = C.vendor_spread(g.select("*", *[clean_price(C.first_vendor(v)).alias(v) for v in C.VENDORS]))
     rows = C.release_features(rows, F.to_date(F.col("pulled_at")))
     rows = C.text_features(rows)
     rows = C.domain_fills(rows)
     snap = rows.select(
-        F.col("id").alias("card_id"), "name", "desc", "pend_desc", "monster_desc", "type",
+        "card_id", "name", "desc", "pend_desc", "monster_desc", "type",
         F.col("humanReadableCardType").alias("subtype"), F.col("frameType").alias("frame"), "race",
         "archetype", "atk", "def", "level", "attribute", "linkval", "linkmarkers", "scale",
-        F.col("_set_name").alias("set_name"), D.in_domain(F.col("_rarity"), D.RARITY_ORDER).alias("rarity"),
-        F.col("_first.rarity_code").alias("rarity_code"), clean_price(F.col("_first.set_price")).alias("price"),
+        "set_name", D.in_domain(F.col("rarity"), D.RARITY_ORDER).alias("rarity"),
+        "rarity_code", clean_price(F.col("set_price")).alias("price"),
         *C.VENDORS, "banlist_tcg", "banlist_ocg", "banlist_goat",
         *[C.first_misc(m).alias(m) for m in ("has_effect",) + C.MISC_COUNTS],
         C.first_misc("formats").alias("formats"),
@@ -305,13 +293,20 @@ def catalog_snapshot(feed: DataFrame) -> DataFrame:
         "num_formats", "has_archetype", "average_price", "max_price", "min_price", "price_range",
         "price_stddev", "is_tcg_exclusive", "is_ocg_exclusive", "days_since_tcg_release",
         "days_since_ocg_release", "first_market", "market_delay", "desc_length")
-    return standardize_names(snap, "card_id", "name", "time_pulled").select(*SNAPSHOT_COLUMNS)
+    names = latest_names(feed.where(dated & (F.size("card_sets") > 0)), "id", "name", "pulled_at")
+    named = snap.join(names.withColumnRenamed("id", "card_id"), on="card_id", how="left")
+    return named.withColumn("name", F.col("_latest_name")).select(*SNAPSHOT_COLUMNS)
+
+
+def latest_names(df: DataFrame, key: str, name: str, time: str) -> DataFrame:
+    """Per entity: the name of its most recent row with a non-null name (one row per entity)."""
+    return (df.where(F.col(name).isNotNull()).groupBy(key)
+            .agg(F.max(F.struct(time, name))[name].alias("_latest_name")))
 
 
 def standardize_names(df: DataFrame, key: str, name: str, time: str) -> DataFrame:
     """Every row gets its entity's most recent non-null name; all-null entities stay null."""
-    latest = (df.where(F.col(name).isNotNull()).groupBy(key)
-              .agg(F.max(F.struct(time, name))[name].alias("_latest_name")))
+    latest = latest_names(df, key, name, time)
     return df.join(latest, on=key, how="left").withColumn(name, F.col("_latest_name")).drop("_latest_name")
 
 
