@@ -82,3 +82,19 @@ def unicode_strip(c: str | Column) -> Column:
 
 def empty_if_null(c: str | Column) -> Column:
     return F.coalesce(_col(c), F.lit(""))
+
+
+def day_ordinal(d: str | Column) -> Column:
+    """Proleptic Gregorian day number of a date, day 1 being 0001-01-01."""
+    return F.unix_date(_col(d).cast("date")) + F.lit(719163)
+
+
+def epoch_nanos(ts: str | Column) -> Column:
+    """Nanoseconds since the epoch of a naive timestamp read as UTC."""
+    t = _col(ts).cast("timestamp_ntz")
+    return F.unix_micros(F.to_utc_timestamp(t.cast("timestamp"), "UTC")) * F.lit(1000)
+
+
+def lenient_timestamp(c: str | Column) -> Column:
+    """Text or timestamp to a naive timestamp; text that does not parse gives null."""
+    return _col(c).try_cast("timestamp_ntz")

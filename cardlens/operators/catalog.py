@@ -168,10 +168,17 @@ def domain_fills(df: DataFrame) -> DataFrame:
 
 CARD_TEXT_FIELDS = (("Card Name: ", "name"), ("Description: ", "desc"), ("Type: ", "humanReadableCardType"))
 
+# The six-part card text used for pairwise ranking: labels and columns in order; the parts are
+# joined by a bar followed by two spaces.
+BREAKDOWN_TEXT_FIELDS = (("Card Name: ", "name"), ("Card Type: ", "humanReadableCardType"),
+                         ("Card Race: ", "race"), ("Card Level: ", "level"),
+                         ("Card Attribute: ", "attribute"), ("Card Description: ", "desc"))
+BREAKDOWN_TEXT_SEP = " |  "
+
 
 def compose_text(fields=CARD_TEXT_FIELDS, sep: str = " | ") -> Column:
     """``Label: value`` parts joined by ``sep``; a null value is an empty string."""
-    parts = [F.concat(F.lit(label), F.coalesce(F.col(c), F.lit(""))) for label, c in fields]
+    parts = [F.concat(F.lit(label), F.coalesce(F.col(c).cast("string"), F.lit(""))) for label, c in fields]
     return F.concat_ws(sep, *parts)
 
 

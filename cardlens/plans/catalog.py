@@ -146,8 +146,11 @@ def entity_rollup_of(measures: DataFrame, keys=("pulled_at", "card_id")) -> Data
 
 
 def entity_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Per pull and card: five statistics of nine printing-level measures."""
-    return entity_rollup_of(rollup_measures(_feed(spark, root)))
+    """Per pull and card: five statistics of nine printing-level measures.
+
+    Elements are clustered by (card, payload) once; the printings and their statistics are then
+    computed inside those partitions."""
+    return entity_rollup_of(rollup_measures(C.clustered_elements(tables.card_feed(spark, root))))
 
 
 ENCODED_FIELDS = (("humanReadableCardType", "subtype_code"), ("race", "race_code"),

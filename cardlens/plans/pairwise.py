@@ -34,6 +34,31 @@ def collect_decisions(spark: SparkSession, root: str) -> DataFrame:
         "item1", "item2", "decision", "winner", "loser")
 
 
+JUDGE_TEMPLATE = ("Which card is stronger? Answer Text1 or Text2.\n\nText1: {text1}\n\nText2: {text2}")
+# A judge's answer names the preferred text as Text1 or Text2, in any case and spacing.
+DECISION_PATTERN = r"(?i)\btext\s*([12])\b"
+
+
+def judge_requests(pairs: DataFrame, template: str = JUDGE_TEMPLATE) -> DataFrame:
+    """One judge request per pair: both breakdowns put into ``template`` and a request id hashed
+    from the two item ids."""
+    prompt = F.replace(F.replace(F.lit(template), F.lit("{text1}"), F.coalesce("breakdown1", F.lit(""))),
+                       F.lit("{text2}"), F.coalesce("breakdown2", F.lit("")))
+    return pairs.select(
+        F.md5(F.concat_ws(":", F.col("item1").cast("string"), F.col("item2").cast("string"))).alias("request_id"),
+        "item1", "item2", "breakdown1", "breakdown2", prompt.alias("prompt"))
+
+
+def decisions_from_responses(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """A decision per request: ``Text1`` or ``Text2`` as the judge's answer first names it, null
+    without an answer or a recognisable choice. ``responses`` holds (request_id, response)."""
+    picked = F.regexp_extract(F.col("response"), DECISION_PATTERN, 1)
+    answers = responses.groupBy("request_id").agg(F.min("response").alias("response"))
+    j = requests.join(answers, on="request_id", how="left")
+    return j.select("item1", "item2", "breakdown1", "breakdown2",
+                    F.when(picked != "", F.concat(F.lit("Text"), picked)).alias("decision"))
+
+
 # ---------------------------------------------------------------- Bradley-Terry
 
 def _difference_vector(size: int):

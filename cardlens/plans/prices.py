@@ -394,6 +394,18 @@ def histogram(values: DataFrame, bins: int = 30, group: str = "time_pulled") ->
         F.when(F.col("w") > 0, cnt / (F.col("n") * F.col("w"))).alias("density"))
 
 
+def width_histogram(values: DataFrame, value: str, width: float) -> DataFrame:
+    """Fixed-width histogram: bin k holds k w <= v < (k + 1) w; only non-empty bins; density is
+    count / (n w)."""
+    v = values.where(F.col(value).isNotNull())
+    counted = v.groupBy(F.floor(F.col(value) / F.lit(float(width))).cast("long").alias("bin")).agg(
+        F.count(F.lit(1)).alias("count"))
+    total = F.lit(v.count())
+    return counted.select(
+        "bin", (F.col("bin") * F.lit(float(width))).alias("lower"), ((F.col("bin") + 1) * F.lit(float(width))).alias("upper"),
+        "count", (F.col("count") / (total * F.lit(float(width)))).alias("density"))
+
+
 def price_histogram(spark: SparkSession, root: str, bins: int = 30) -> DataFrame:
     """Equal-width histogram of the latest pull's card-level prices."""
     return histogram(latest_card_prices(tables.price_panel(spark, root)), bins)
