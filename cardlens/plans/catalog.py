@@ -203,6 +203,16 @@ def family_release_recency(spark: SparkSession, root: str) -> DataFrame:
     return family_recency_of(latest_release_rows(_feed(spark, root)))
 
 
+def family_staleness_histogram(spark: SparkSession, root: str, width: int = 30, above: int = 90) -> DataFrame:
+    """Printings of the latest payload by days since their family's latest release, in ``width``-day
+    bins, for families without a release for more than ``above`` days."""
+    from cardlens.plans.prices import width_histogram
+    rows = latest_release_rows(_feed(spark, root))
+    fam = family_recency_of(rows)
+    per_row = rows.where(F.col("archetype").isNotNull()).join(fam.select("archetype", "days_since"), on="archetype")
+    return width_histogram(per_row.where(F.col("days_since") > above), "days_since", width)
+
+
 def stale_families(spark: SparkSession, root: str, days: int = 3650) -> DataFrame:
     """Families with no new release for more than ``days`` days, most stale first."""
     stale = family_release_recency(spark, root).where(F.col("days_since") > days)

@@ -244,6 +244,11 @@ def generate_pairs(spark: SparkSession, root: str) -> DataFrame:
         "item1", "item2", "breakdown1", "breakdown2")
 
 
+def pair_judge_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Judge requests for the generated comparison pairs of the ranking sample."""
+    return judge_requests(generate_pairs(spark, root))
+
+
 def split_by_hash(df: DataFrame, order_key: F.Column, shares=(("test", 0.1), ("eval", 0.1)),
                   rest: str = "train", tiebreak=()) -> DataFrame:
     """Order rows by a hex hash key; the first round-half-even(share * n) rows go to each named

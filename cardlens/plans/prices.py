@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cardlens.operators import panel as P
 from cardlens.operators import quantiles as Q
 from cardlens.operators.ranking import ordered_row_number
+from cardlens.session import work_dir
 from cardlens.sources import tables
 
 WATCH_WINDOW = 4          # pulls in the recent window
@@ -233,8 +234,13 @@ def percentile_band_variation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Box-plot numbers per group: linear quartiles, IQR, 1.5-IQR whiskers and outlier count."""
-    vals = df.where(F.col(value).isNotNull())
+    """Box-plot numbers per group: linear quartiles, IQR, 1.5-IQR whiskers and outlier count.
+
+    The input is a small derived table (one value per pull and group), checkpointed once so the
+    quartile pass and the whisker pass do not both recompute it. A value lies outside the whiskers
+    exactly when it lies outside the 1.5-IQR fences, so whiskers and outliers take one pass."""
+    work_dir(df.sparkSession)
+    vals = df.where(F.col(value).isNotNull()).select(group, value).checkpoint()
     q = Q.linear_quantiles(vals, [group], value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     j = vals.join(q.select(group, "q1", "q3", "iqr"), on=group, how="inner")
@@ -243,12 +249,9 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     v = F.col(value)
     w = j.groupBy(group).agg(
         F.min(F.when(v >= low_fence, v)).alias("whisker_low"),
-        F.max(F.when(v <= high_fence, v)).alias("whisker_high"))
-    out = q.join(w, on=group, how="inner")
-    j2 = vals.join(w, on=group, how="inner")
-    o = j2.groupBy(group).agg(F.count(F.when((F.col(value) < F.col("whisker_low")) |
-                                             (F.col(value) > F.col("whisker_high")), 1)).alias("outliers"))
-    return out.join(o, on=group, how="inner")
+        F.max(F.when(v <= high_fence, v)).alias("whisker_high"),
+        F.count_if((v < low_fence) | (v > high_fence)).alias("outliers"))
+    return q.join(w, on=group, how="inner")
 
 
 def band_box_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -507,3 +510,30 @@ def apply_canonical_names(panel: DataFrame) -> DataFrame:
     names = canonical_names(panel).select("id", F.col("name").alias("_canonical"))
     return (panel.join(names, on="id", how="left")
             .withColumn("name", F.col("_canonical")).drop("_canonical").select(*panel.columns))
+
+
+def decile_volatility_box_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Box-plot numbers, per previous-price decile, of the per-transition spread of relative
+    price changes: how volatility differs between cheap and expensive cards."""
+    d = decile_volatility(spark, root).where(F.col("std_change").isNotNull())
+    b = box_stats(d.select("decile", "std_change"), "decile", "std_change")
+    return b.select("decile", F.col("n").cast("long").alias("n"), "q1", "median", "q3", "iqr", "whisker_low",
+                    "whisker_high", F.col("outliers").cast("long").alias("outliers"))
+
+
+def name_repair_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Before and after giving every row its card's latest name: rows, rows with a null name, and
+    cards carrying more than one distinct name."""
+    panel = tables.price_panel(spark, root).select("id", "name", "time_pulled")
+    repaired = apply_canonical_names(panel)
+
+    def measure(df: DataFrame, state: str) -> DataFrame:
+        per_card = df.groupBy("id").agg(F.count(F.lit(1)).alias("rows"),
+                                        F.count_if(F.col("name").isNull()).alias("null_names"),
+                                        F.count_distinct("name").alias("names"))
+        return per_card.agg(F.sum("rows").alias("rows"), F.sum("null_names").alias("null_names"),
+                            F.count_if(F.col("names") > 1).alias("renamed_cards")).select(
+            F.lit(state).alias("state"), F.col("rows").cast("long").alias("rows"),
+            F.col("null_names").cast("long").alias("null_names"), F.col("renamed_cards").cast("long").alias("renamed_cards"))
+
+    return measure(panel, "before").unionByName(measure(repaired, "after"))
