@@ -21,6 +21,8 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, (list, tuple)):
+        return tuple(round(float(x), 6) if isinstance(x, float) else x for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
