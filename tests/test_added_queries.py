@@ -1,4 +1,4 @@
-"""Queries from the original analyses without a fixed contract, checked by brute force."""
+"""Queries whose output has no fixed specification, checked by brute force."""
 
 from __future__ import annotations
 
