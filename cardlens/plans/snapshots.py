@@ -36,6 +36,12 @@ def audit(panel: DataFrame) -> DataFrame:
     return g.withColumn("file_date", file_date(F.col("source_file")))
 
 
+def recent_pull_dates(panel: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` latest distinct pull dates with their row counts, newest first."""
+    per_day = panel.groupBy("date_pulled").agg(F.count(F.lit(1)).alias("rows"))
+    return per_day.orderBy(F.desc("date_pulled")).limit(n)
+
+
 def snapshot_audit(spark: SparkSession, root: str) -> DataFrame:
     """Row, date, card, null and zero counts per landed price file."""
     return audit(tables.price_panel(spark, root))

@@ -8,6 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from cardlens.plans import snapshots as snapshot_jobs
 from cardlens.sources import files, schemas, snapshots
 from tests.builders import panel
 
@@ -81,3 +82,9 @@ def test_read_catalog_payload(spark, tmp_path):
     assert [(r["id"], r["position"], r["name"]) for r in rows] == [(7, 0, 'A, "quoted"'), (8, 1, "B")]
     assert rows[0]["card_sets"][0]["set_price"] == "1.50" and rows[1]["banlist_info"]["ban_tcg"] == "Banned"
     assert cards.columns == [c.strip("`").split("`")[0] for c in cards.columns]
+
+
+def test_recent_pull_dates(spark):
+    df = panel(spark, [dict(id=i, day=d) for d in range(12) for i in range(2)])
+    got = snapshot_jobs.recent_pull_dates(df, 3).collect()
+    assert [r["rows"] for r in got] == [2, 2, 2] and got[0]["date_pulled"] > got[2]["date_pulled"]
