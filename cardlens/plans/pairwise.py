@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardlens.functions.columns import seeded_order_key, unicode_strip
 from cardlens.operators.ranking import hex_bucket, ordered_row_number
 from cardlens.plans.annotation import breakdowns, stratified_sample
-from cardlens.session import fresh_folder, work_dir
+from cardlens.session import checkpointed, fresh_folder, work_dir
 from cardlens.sources import tables
 
 SEED = 42
@@ -174,6 +174,7 @@ def transitivity_of(edges: DataFrame) -> DataFrame:
     Triangles are listed by orienting every edge from its lower-degree end (ties by id) and pairing
     out-neighbours only; under that orientation no item has more than sqrt(2E) out-neighbours, so
     the pairs an item emits stay bounded even when one item is compared very often."""
+    edges = checkpointed(edges)
     und = edges.select("a", "b")
     deg = (und.select(F.col("a").alias("v")).unionByName(und.select(F.col("b").alias("v")))
            .groupBy("v").agg(F.count(F.lit(1)).alias("d")))

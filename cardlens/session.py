@@ -26,6 +26,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -54,3 +55,11 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused path under the work folder for one run of one job."""
     return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df):
+    """Materialise a derived table that several branches of a job read, in the shared checkpoint
+    folder. The branches then scan it instead of each recomputing it from the raw tables, and the
+    lineage is cut, so a lost executor costs a re-read rather than a recomputation."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
