@@ -14,6 +14,7 @@ from cardlens.sources import tables
 
 SEED = 42
 PAIRS_PER_ITEM = 20
+NEWTON_MAX_ITEMS = 4096  # MLlib's normal-equation solver takes at most this many features
 
 
 # ---------------------------------------------------------------- decisions
@@ -84,9 +85,9 @@ def bradley_terry(decisions: DataFrame, prior: float = 1.0, max_iter: int = 1000
     strengths are the coefficients of a logistic regression without intercept on rows
     e_winner - e_loser (label 1, weighted by the number of such decisions) plus, per item, e_i
     with label 1 and with label 0 (the prior games against the fixed item, theta = 0). MLlib fits
-    it with L-BFGS: one distributed aggregate per iteration over the compressed comparison rows,
-    with the coefficient vector (one entry per item) as the only state. Scores are read back by
-    scoring the prior rows on the executors."""
+    it by Newton steps (IRLS) for up to 4,096 items and by L-BFGS beyond: one distributed aggregate
+    per iteration over the compressed comparison rows, with the coefficient vector (one entry per
+    item) as the only state. Scores are read back by scoring the prior rows on the executors."""
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import vector_to_array
 
@@ -115,12 +116,21 @@ def bradley_terry(decisions: DataFrame, prior: float = 1.0, max_iter: int = 1000
                                  F.explode(F.array(F.lit(1.0), F.lit(0.0))).alias("label"),
                                  F.lit(float(prior)).alias("w"))
     design = games.unionByName(prior_rows).checkpoint()
-    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="w", fitIntercept=False,
-                            regParam=0.0, standardization=False, maxIter=max_iter, tol=tol, family="binomial")
-    model = lr.fit(design)
     probe = numbered.select("item", "wins", "losses", vec("idx", F.lit(None).cast("long")).alias("features"))
-    theta = model.transform(probe).select(
-        "item", "wins", "losses", vector_to_array("rawPrediction")[1].alias("theta")).checkpoint()
+    if m <= NEWTON_MAX_ITEMS:
+        # Newton steps (IRLS) converge quadratically; each is one distributed pass plus an
+        # m x m solve on the driver, so it is used while m stays small.
+        from pyspark.ml.regression import GeneralizedLinearRegression
+        glr = GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="features", labelCol="label",
+                                          weightCol="w", fitIntercept=False, regParam=0.0, maxIter=100,
+                                          tol=1e-14, linkPredictionCol="eta")
+        theta = glr.fit(design).transform(probe).select("item", "wins", "losses", F.col("eta").alias("theta"))
+    else:
+        lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="w", fitIntercept=False,
+                                regParam=0.0, standardization=False, maxIter=max_iter, tol=tol, family="binomial")
+        theta = lr.fit(design).transform(probe).select(
+            "item", "wins", "losses", vector_to_array("rawPrediction")[1].alias("theta"))
+    theta = theta.checkpoint()
     mean_theta = theta.agg(F.avg("theta")).first()[0]
     return theta.select(
         F.col("item").alias("item_id"), (F.col("theta") - F.lit(mean_theta)).alias("score"),

@@ -134,4 +134,12 @@ def test_scores_on_judged_tables(spark, sf001):
     pairs = PW.normalise_decisions(spark.read.parquet(os.path.join(sf001, "pair_judgments.parquet")))
     got = {r["item_id"]: r["score"] for r in PW.bradley_terry(pairs).collect()}
     ref = _mm_reference([(r["winner"], r["loser"]) for r in pairs.where(F.col("winner").isNotNull()).collect()])
-    assert set(got) == set(ref) and max(abs(got[k] - ref[k]) for k in ref) < 1e-5
+    assert set(got) == set(ref) and max(abs(got[k] - ref[k]) for k in ref) < 1e-9
+
+
+def test_large_item_path_agrees(spark, sf001, monkeypatch):
+    monkeypatch.setattr(PW, "NEWTON_MAX_ITEMS", 0)
+    pairs = PW.normalise_decisions(spark.read.parquet(os.path.join(sf001, "pair_judgments.parquet")))
+    got = {r["item_id"]: r["score"] for r in PW.bradley_terry(pairs).collect()}
+    ref = _mm_reference([(r["winner"], r["loser"]) for r in pairs.where(F.col("winner").isNotNull()).collect()])
+    assert max(abs(got[k] - ref[k]) for k in ref) < 1e-5
