@@ -2,8 +2,10 @@
 
 The recent window is the four latest pulls of the whole table, which per-key streaming state
 cannot express, so each micro-batch first stores its files (one partition per source file,
-replaced on a replay) and then recomputes the alerts over the stored pulls. Only the latest
-pulls are read back, through the pushed-down time filter of the watch job."""
+replaced on a replay) and then recomputes the alerts over the stored pulls. Beside the store a
+small calendar records which pull times each file holds; the window is found there, and only the
+files holding those pulls are read back (partition pruning), so a batch costs the recent window,
+not the whole history."""
 
 from __future__ import annotations
 
@@ -17,23 +19,42 @@ from cardlens.streaming.ingest import landed_stream
 
 
 
+WINDOW = 4
+
+
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(store).select(*PRICE_PANEL_COLUMNS)
 
 
-def alerts_batch(store: str, alerts: str):
+def recent_store(spark: SparkSession, store: str, calendar: str, window: int = WINDOW) -> DataFrame:
+    """Stored rows of the files that hold the ``window`` latest pulls."""
+    cal = spark.read.parquet(calendar)
+    times = [r[0] for r in cal.select("time_pulled").distinct().orderBy(F.desc("time_pulled")).limit(window).collect()]
+    if not times:
+        return read_store(spark, store).where(F.lit(False))
+    typed = [F.lit(t).cast("timestamp_ntz") for t in times]
+    names = [r[0] for r in cal.where(F.col("time_pulled").isin(typed)).select("_file").distinct().collect()]
+    rows = spark.read.parquet(store).where(F.col("_file").isin(names))
+    return rows.select(*PRICE_PANEL_COLUMNS)
+
+
+def alerts_batch(store: str, calendar: str, alerts: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_partitioned(batch.withColumn("_file", F.col("source_file")), store, ["_file"])
-        current = alerts_from_watch(watch_table(read_store(spark, store)))
+        tagged = batch.withColumn("_file", F.col("source_file"))
+        write_partitioned(tagged, store, ["_file"])
+        write_partitioned(tagged.select("_file", "time_pulled").distinct(), calendar, ["_file"])
+        current = alerts_from_watch(watch_table(recent_store(spark, store, calendar)))
         write_partitioned(current.withColumn("batch_id", F.lit(batch_id)), alerts, ["batch_id"])
     return write
 
 
 def start_watch_alerts(spark: SparkSession, landing: str, store: str, alerts: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Start the alert query. The store and its calendar live under ``store``."""
     writer = (landed_stream(spark, landing, max_files_per_trigger).writeStream
-              .foreachBatch(alerts_batch(store, alerts)).option("checkpointLocation", checkpoint))
+              .foreachBatch(alerts_batch(f"{store}/rows", f"{store}/calendar", alerts))
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
