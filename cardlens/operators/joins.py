@@ -1,0 +1,20 @@
+"""Join helpers with an explicit size check on the side to broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a lookup table may have to be broadcast; a dimension of a few million narrow rows is tens
+# of megabytes per executor. Larger tables are joined by shuffle (adaptive execution still splits
+# skewed partitions).
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows, else unchanged.
+
+    The count runs as its own small job over the (usually aggregated) lookup, so the decision rests
+    on the real size, not on an estimate."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cardlens.functions import domains as D
 from cardlens.functions.columns import clean_price, parse_ymd
 from cardlens.operators import catalog as C
+from cardlens.operators.joins import broadcast_if_small
 from cardlens.operators.ranking import ordered_row_number
 from cardlens.session import fresh_folder
 from cardlens.sources import snapshots, tables
@@ -168,7 +169,7 @@ def encode_labels_of(df: DataFrame, fields=ENCODED_FIELDS, missing: str = "Unkno
     for field, code in fields:
         values = out.select(field).distinct()
         dictionary = values.withColumn(code, (F.row_number().over(Window.orderBy(field)) - 1).cast("int"))
-        out = out.join(dictionary, on=field, how="inner")
+        out = out.join(broadcast_if_small(dictionary), on=field, how="inner")
     return out
 
 
@@ -236,8 +237,11 @@ def static_lookup(feed: DataFrame) -> DataFrame:
 
 
 def enrich_from_latest(panel: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Left-join static columns onto every panel row; keys match null to null."""
-    lk = lookup.select(*[F.col(k).alias(f"_k_{k}") for k in STATIC_KEYS], *STATIC_COLUMNS)
+    """Left-join static columns onto every panel row; keys match null to null.
+
+    The lookup has one row per printing of one payload, so it is broadcast after a size check and
+    the (large, skewed) panel is never shuffled for this join."""
+    lk = broadcast_if_small(lookup.select(*[F.col(k).alias(f"_k_{k}") for k in STATIC_KEYS], *STATIC_COLUMNS))
     cond = [panel[k].eqNullSafe(lk[f"_k_{k}"]) for k in STATIC_KEYS]
     j = panel.join(lk, on=cond, how="left")
     return j.select("id", "time_pulled", "name", "set_name", "set_code", "set_rarity", *STATIC_COLUMNS)

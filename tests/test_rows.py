@@ -110,3 +110,12 @@ def test_export_writes_arrays_as_json(spark, tmp_path):
     files.export_csv(df, str(tmp_path / "x"))
     back = files.read_csv(spark, str(tmp_path / "x"), "id INT, formats STRING").first()
     assert back["formats"] == '["a","b"]'
+
+
+def test_broadcast_only_small_tables(spark):
+    from cardlens.operators.joins import broadcast_if_small
+    small = spark.range(10)
+    big = spark.range(100)
+    plan_small = spark.range(1000).join(broadcast_if_small(small, 50), "id")._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" in plan_small
+    assert broadcast_if_small(big, 50) is big
