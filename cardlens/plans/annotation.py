@@ -292,11 +292,16 @@ def chain_requests_of(items: DataFrame, texts: DataFrame, prompts: DataFrame, an
     j = j.join(F.broadcast(steps), on="step", how="inner")
     earlier = F.transform(F.coalesce(F.col("_run"), F.array().cast("array<struct<step:int,answer:string>>")),
                           lambda x: F.concat(F.lit("Answer "), x["step"].cast("string"), F.lit(": "), x["answer"]))
-    body = F.concat_ws("\n\n", F.col("prompt"), F.concat(F.lit("Card text: "), F.coalesce(F.col("text"), F.lit(""))),
-                       F.array_join(earlier, "\n\n"))
+    answers = F.array_join(earlier, "\n\n")
+    text = F.coalesce(F.col("text"), F.lit(""))
+    # a prompt with a {text} placeholder gets the card text and earlier answers in its place;
+    # otherwise they follow the prompt
+    filled = F.replace(F.col("prompt"), F.lit("{text}"), F.concat_ws("\n\n", text, F.nullif(answers, F.lit(""))))
+    appended = F.concat_ws("\n\n", F.col("prompt"), F.concat(F.lit("Card text: "), text), F.nullif(answers, F.lit("")))
+    body = F.when(F.col("prompt").contains("{text}"), filled).otherwise(appended)
     return j.select(
         F.md5(F.concat_ws(":", F.col("item_id").cast("string"), F.lit(chain), F.col("step").cast("string"))).alias("request_id"),
-        "item_id", F.lit(chain).alias("chain"), "step", F.regexp_replace(body, "\n\n$", "").alias("prompt"))
+        "item_id", F.lit(chain).alias("chain"), "step", body.alias("prompt"))
 
 
 def chain_requests(spark: SparkSession, root: str) -> DataFrame:

@@ -91,3 +91,17 @@ def test_token_count_and_cost(spark):
     r = A.estimate_cost_of(pairs).first()
     assert (r["requests"], r["input_tokens"], r["output_tokens"]) == (1, 5, 20)
     assert abs(r["cost"] - (5 / 1e6 * 0.25 + 20 / 1e6 * 1.5)) < 1e-15
+
+
+def test_chain_requests_next_step(spark):
+    items = spark.createDataFrame([(1,), (2,), (3,)], "id BIGINT")
+    texts = spark.createDataFrame([(1, "Draw 2."), (2, "Banish it."), (3, None)], "id BIGINT, text STRING")
+    prompts = spark.createDataFrame([("utility", 1, "List its actions."), ("utility", 2, "  "),
+                                     ("utility", 3, "Given {text}, rate it."), ("power", 1, "Other chain.")],
+                                    "chain STRING, step INT, prompt STRING")
+    answers = spark.createDataFrame([("a", 1, 1, 1, "m", "It draws."), ("b", 2, 1, 1, "m", "It banishes."),
+                                     ("b", 2, 1, 2, "m", "Strong.")], RESP)
+    got = {r["item_id"]: r for r in A.chain_requests_of(items, texts, prompts, answers).collect()}
+    assert got[1]["step"] == 2 and got[1]["prompt"] == "Given Draw 2.\n\nAnswer 1: It draws., rate it."
+    assert got[3]["step"] == 1 and got[3]["prompt"] == "List its actions.\n\nCard text: "
+    assert 2 not in got
