@@ -16,10 +16,14 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> No
 
 
 def write_snapshot(df: DataFrame, path: str, time_col: str = "time_pulled") -> None:
-    """Write a snapshot partitioned by pull date and pull time."""
+    """Write a snapshot partitioned by pull date and pull time.
+
+    Rows are rebalanced by pull before writing: adaptive execution packs each pull into files of
+    the advisory size and splits a pull that is larger, so a pull neither scatters into one small
+    file per task nor lands in a single oversized task."""
     keyed = df.withColumn("pull_date", F.to_date(F.col(time_col))).withColumn(
         "pull_id", F.date_format(F.col(time_col), "yyyyMMdd'T'HHmmss"))
-    write_partitioned(keyed, path, ["pull_date", "pull_id"])
+    write_partitioned(keyed.hint("rebalance", "pull_date", "pull_id"), path, ["pull_date", "pull_id"])
 
 
 def read_snapshot(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
