@@ -11,7 +11,7 @@ from cardlens.functions.columns import clean_price, parse_ymd
 from cardlens.operators import catalog as C
 from cardlens.operators.joins import broadcast_if_small
 from cardlens.operators.ranking import ordered_row_number
-from cardlens.session import fresh_folder
+from cardlens.session import checkpointed, fresh_folder
 from cardlens.sources import snapshots, tables
 
 
@@ -161,15 +161,21 @@ ENCODED_FIELDS = (("humanReadableCardType", "subtype_code"), ("race", "race_code
 def encode_labels_of(df: DataFrame, fields=ENCODED_FIELDS, missing: str = "Unknown") -> DataFrame:
     """Zero-based codes in ascending code-point order of each field's distinct values.
 
-    Each dictionary has one row per distinct value of a nominal field, which is what a join
-    back needs; adaptive execution broadcasts it when it is small."""
+    All fields' dictionaries come from one pass: the fields are stacked as (code, value) pairs,
+    made distinct and numbered by a window partitioned by field, so each window partition holds
+    one field's distinct values. The dictionary is materialised once and joined back per field,
+    broadcast after a size check."""
     out = df
-    for field, code in fields:
+    for field, _ in fields:
         out = out.withColumn(field, F.coalesce(F.col(field), F.lit(missing)))
+    pairs = F.array(*[F.struct(F.lit(code).alias("code_name"), F.col(field).alias("value")) for field, code in fields])
+    stacked = out.select(F.explode(pairs).alias("kv")).select("kv.*").distinct()
+    numbered = stacked.withColumn(
+        "code", (F.row_number().over(Window.partitionBy("code_name").orderBy("value")) - 1).cast("int"))
+    dictionary = broadcast_if_small(checkpointed(numbered))
     for field, code in fields:
-        values = out.select(field).distinct()
-        dictionary = values.withColumn(code, (F.row_number().over(Window.orderBy(field)) - 1).cast("int"))
-        out = out.join(broadcast_if_small(dictionary), on=field, how="inner")
+        d = dictionary.where(F.col("code_name") == code).select(F.col("value").alias(field), F.col("code").alias(code))
+        out = out.join(d, on=field, how="inner")
     return out
 
 
