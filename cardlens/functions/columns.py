@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,14 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def literal_as(value, dtype) -> Column:
+    """A literal of Spark type ``dtype``. A naive datetime for a TIMESTAMP_NTZ column goes through
+    its ISO text, so the wall-clock value is kept whatever the session time zone is."""
+    if isinstance(value, datetime.datetime) and dtype.typeName() == "timestamp_ntz":
+        return F.lit(value.isoformat(sep=" ")).cast(dtype)
+    return F.lit(value).cast(dtype)
+
+
 def clean_price(c: str | Column) -> Column:
     """Price text to double: null, "", "0.00" and non-numeric text give null; "0" gives 0.0."""
     c = _col(c)

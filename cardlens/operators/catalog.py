@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions import domains as D
-from cardlens.functions.columns import clean_price, parse_ymd, word_count
+from cardlens.functions.columns import clean_price, literal_as, parse_ymd, word_count
 
 VENDORS = ("tcgplayer_price", "ebay_price", "amazon_price", "coolstuffinc_price")
 MISC_COUNTS = ("views", "viewsweek", "upvotes", "downvotes")
@@ -46,7 +46,7 @@ def latest_payload(feed: DataFrame) -> DataFrame:
     latest = feed.agg(F.max("pulled_at")).first()[0]
     if latest is None:
         return feed.where(F.lit(False))
-    return feed.where(F.col("pulled_at") == F.lit(latest).cast(feed.schema["pulled_at"].dataType))
+    return feed.where(F.col("pulled_at") == literal_as(latest, feed.schema["pulled_at"].dataType))
 
 
 def explode_sets(feed: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlens.functions.columns import literal_as
+
 
 def daily_prices(panel: DataFrame, id_col: str = "id", time_col: str = "time_pulled",
                  price_col: str = "tcgplayer_price") -> DataFrame:
@@ -37,7 +39,7 @@ def latest_times(df: DataFrame, n: int, time_col: str = "time_pulled") -> list:
 def typed_literal(df: DataFrame, col: str, value) -> F.Column:
     """A literal of the column's own type, so a comparison needs no cast and can be pushed into
     the scan (a Python datetime would otherwise become a session-zone timestamp)."""
-    return F.lit(value).cast(df.schema[col].dataType)
+    return literal_as(value, df.schema[col].dataType)
 
 
 def in_times(df: DataFrame, times: list, time_col: str = "time_pulled") -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlens.functions.columns import literal_as
 from cardlens.plans.prices import alerts_from_watch, watch_table
 from cardlens.sources.schemas import PRICE_PANEL_COLUMNS
 from cardlens.sources.snapshots import write_partitioned
@@ -32,7 +33,7 @@ def recent_store(spark: SparkSession, store: str, calendar: str, window: int = W
     times = [r[0] for r in cal.select("time_pulled").distinct().orderBy(F.desc("time_pulled")).limit(window).collect()]
     if not times:
         return read_store(spark, store).where(F.lit(False))
-    typed = [F.lit(t).cast("timestamp_ntz") for t in times]
+    typed = [literal_as(t, cal.schema["time_pulled"].dataType) for t in times]
     names = [r[0] for r in cal.where(F.col("time_pulled").isin(typed)).select("_file").distinct().collect()]
     rows = spark.read.parquet(store).where(F.col("_file").isin(names))
     return rows.select(*PRICE_PANEL_COLUMNS)

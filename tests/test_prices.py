@@ -167,3 +167,14 @@ def test_approx_quantiles_rank_error(spark):
         target = math.floor((n - 1) * q + 0.5)
         ranks = [i for i, v in enumerate(s) if v == r[name]]
         assert ranks and min(abs(i - target) for i in ranks) <= 0.01 * n
+
+
+def test_recent_pull_filter_ignores_session_time_zone(spark):
+    df = panel(spark, [dict(id=1, day=d, tcgplayer_price=1.0 + d) for d in range(6)])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("Asia/Tokyo", "America/Los_Angeles", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert P.in_times(df, P.latest_times(df, 4)).count() == 4
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
