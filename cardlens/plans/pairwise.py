@@ -107,7 +107,10 @@ def bradley_terry(decisions: DataFrame, prior: float = 1.0, max_iter: int = 1000
                                F.col("wins").cast("long").alias("wins"), F.col("losses").cast("long").alias("losses"),
                                (F.col("wins") + F.col("losses")).cast("long").alias("comparisons"))
     vec = _difference_vector(m)
-    counts = valid.groupBy("winner", "loser").agg(F.count(F.lit(1)).cast("double").alias("w"))
+    # an item judged against itself adds a constant to the likelihood, so it leaves the design
+    # (it still counts as a win and a loss above)
+    counts = (valid.where(F.col("winner") != F.col("loser"))
+              .groupBy("winner", "loser").agg(F.count(F.lit(1)).cast("double").alias("w")))
     wi = numbered.select(F.col("item").alias("winner"), F.col("idx").alias("i"))
     lj = numbered.select(F.col("item").alias("loser"), F.col("idx").alias("j"))
     games = counts.join(wi, on="winner").join(lj, on="loser").select(

@@ -143,3 +143,10 @@ def test_large_item_path_agrees(spark, sf001, monkeypatch):
     got = {r["item_id"]: r["score"] for r in PW.bradley_terry(pairs).collect()}
     ref = _mm_reference([(r["winner"], r["loser"]) for r in pairs.where(F.col("winner").isNotNull()).collect()])
     assert max(abs(got[k] - ref[k]) for k in ref) < 1e-5
+
+
+def test_self_comparison_is_counted_but_not_modelled(spark):
+    rows = [(1, 2, "Text1")] * 3 + [(1, 2, "Text2"), (1, 1, "Text1")]
+    got = {r["item_id"]: r for r in PW.bradley_terry(PW.normalise_decisions(judged(spark, rows)), prior=0.0).collect()}
+    assert (got[1]["wins"], got[1]["losses"]) == (4, 2)
+    assert got[1]["score"] == pytest.approx(0.549306, abs=1e-5)
