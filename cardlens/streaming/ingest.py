@@ -36,11 +36,13 @@ def ingest_batch(sink: str, report: str):
 
 
 def start_ingest(spark: SparkSession, landing: str, sink: str, report: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the ingest query; with ``available_now`` it processes what has landed and stops."""
+                 max_files_per_trigger: int | None = None, available_now: bool = True,
+                 interval: str = "1 minute"):
+    """Start the ingest query; with ``available_now`` it processes what has landed and stops,
+    otherwise it polls the landing folder every ``interval``."""
     writer = (landed_stream(spark, landing, max_files_per_trigger).writeStream
               .foreachBatch(ingest_batch(sink, report)).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
