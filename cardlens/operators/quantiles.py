@@ -75,3 +75,11 @@ def bin_count(edges: str | Column) -> Column:
     """Number of bins of an edge array: one fewer than the edges, and one for a constant column."""
     e = F.col(edges) if isinstance(edges, str) else edges
     return F.greatest(F.size(e) - 1, F.lit(1))
+
+
+def check_distinct_edges(edges: DataFrame, q: int, edge_col: str = "edges") -> None:
+    """Raise when any group's ``q + 1`` quantile edges were not all distinct (the strict rule for
+    quantile bins; the default merges repeated edges instead)."""
+    clashes = edges.where(F.size(edge_col) < q + 1).limit(1).count()
+    if clashes:
+        raise ValueError("repeated quantile edges: the values cannot be split into distinct bins")

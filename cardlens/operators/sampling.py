@@ -14,11 +14,14 @@ from cardlens.operators import quantiles as Q
 from cardlens.operators.ranking import hex_bucket, ordered_row_number
 
 
-def quantile_strata(df: DataFrame, value: str, q: int, scope: str) -> DataFrame:
+def quantile_strata(df: DataFrame, value: str, q: int, scope: str, duplicates: str = "drop") -> DataFrame:
     """Add ``stratum``: the bin of ``value`` among linear quantile edges over each ``scope`` group
-    (repeated edges merged, minimum in stratum 0). Rows with null value are dropped."""
+    (repeated edges merged, or an error with ``duplicates="raise"``; minimum in stratum 0). Rows
+    with null value are dropped."""
     vals = df.where(F.col(value).isNotNull())
     edges = vals.groupBy(scope).agg(Q.decile_edges(value, q).alias("_edges"))
+    if duplicates == "raise":
+        Q.check_distinct_edges(edges, q, "_edges")
     return (vals.join(edges, on=scope, how="inner")
             .withColumn("stratum", Q.bin_of(value, "_edges").cast("int")).drop("_edges"))
 

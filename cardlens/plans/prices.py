@@ -441,9 +441,13 @@ def price_density_curve(spark: SparkSession, root: str, points: int = 200) -> Da
     return density_curve(latest_card_prices(tables.price_panel(spark, root)), points)
 
 
-def quantile_bins_of(values: DataFrame, q: int = 10, group: str = "time_pulled") -> DataFrame:
-    """Bin each row by linear quantile edges of its group; ties share a bin."""
+def quantile_bins_of(values: DataFrame, q: int = 10, group: str = "time_pulled",
+                     duplicates: str = "drop") -> DataFrame:
+    """Bin each row by linear quantile edges of its group; ties share a bin. Repeated edges are
+    merged, or raise with ``duplicates="raise"``."""
     edges = values.groupBy(group).agg(Q.decile_edges("price", q).alias("edges"))
+    if duplicates == "raise":
+        Q.check_distinct_edges(edges, q)
     j = values.join(edges, on=group, how="inner").withColumn("bin", Q.bin_of("price", "edges"))
     lower, upper = Q.bin_bounds("edges", "bin")
     return j.select("id", "price", F.col("bin").cast("int").alias("bin"),

@@ -178,3 +178,11 @@ def test_recent_pull_filter_ignores_session_time_zone(spark):
             assert P.in_times(df, P.latest_times(df, 4)).count() == 4
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_quantile_bins_can_refuse_repeated_edges(spark):
+    df = spark.createDataFrame([(i, 0, v) for i, v in enumerate([1.0, 1.0, 1.0, 2.0, 3.0])],
+                               "id INT, time_pulled INT, price DOUBLE")
+    with pytest.raises(ValueError):
+        prices.quantile_bins_of(df, q=4, duplicates="raise")
+    assert prices.quantile_bins_of(df.where(F.col("id") >= 2), q=2, duplicates="raise").count() == 3
