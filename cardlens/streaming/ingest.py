@@ -16,11 +16,20 @@ from cardlens.sources import schemas
 from cardlens.sources.snapshots import write_partitioned
 
 
-def landed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of landed Parquet price files with the panel's explicit schema."""
+def landed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
+                  file_format: str = "parquet", null_token: str = "NA") -> DataFrame:
+    """A stream of landed price files with the panel's explicit schema.
+
+    ``file_format="csv"`` reads header CSV files as the daily price job writes them: ``null_token``
+    is null, quoted text may span lines, and a file without a ``source_file`` value gets its own
+    file name."""
     reader = spark.readStream.schema(schemas.PRICE_PANEL)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if file_format == "csv":
+        from cardlens.sources.files import CSV_OPTIONS
+        stream = reader.options(**{**CSV_OPTIONS, "nullValue": null_token}).csv(landing)
+        return stream.withColumn("source_file", F.coalesce(F.col("source_file"), F.col("_metadata.file_name")))
     return reader.parquet(landing)
 
 
@@ -37,10 +46,10 @@ def ingest_batch(sink: str, report: str):
 
 def start_ingest(spark: SparkSession, landing: str, sink: str, report: str, checkpoint: str,
                  max_files_per_trigger: int | None = None, available_now: bool = True,
-                 interval: str = "1 minute"):
+                 interval: str = "1 minute", file_format: str = "parquet"):
     """Start the ingest query; with ``available_now`` it processes what has landed and stops,
     otherwise it polls the landing folder every ``interval``."""
-    writer = (landed_stream(spark, landing, max_files_per_trigger).writeStream
+    writer = (landed_stream(spark, landing, max_files_per_trigger, file_format).writeStream
               .foreachBatch(ingest_batch(sink, report)).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
