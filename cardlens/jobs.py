@@ -98,4 +98,5 @@ def jobs() -> dict[str, Job]:
         "name_repair_audit": prices.name_repair_audit,
         "family_staleness_histogram": catalog.family_staleness_histogram,
         "pair_judge_requests": pairwise.pair_judge_requests,
+        "pull_file_overlaps": snapshots.pull_file_overlaps,
     }

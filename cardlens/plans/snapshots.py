@@ -42,6 +42,21 @@ def recent_pull_dates(panel: DataFrame, n: int = 10) -> DataFrame:
     return per_day.orderBy(F.desc("date_pulled")).limit(n)
 
 
+def file_overlaps(panel: DataFrame) -> DataFrame:
+    """Pull times held by more than one landed file: each such (pull, file) with its row count and
+    the number of files sharing the pull. A re-landed copy of a day's file shows up here, since
+    appending both would count that pull twice."""
+    per_file = panel.groupBy("time_pulled", "source_file").agg(F.count(F.lit(1)).alias("rows"))
+    sharing = per_file.groupBy("time_pulled").agg(F.count(F.lit(1)).alias("files")).where(F.col("files") > 1)
+    return per_file.join(sharing, on="time_pulled", how="inner").select(
+        "time_pulled", "source_file", F.col("rows").cast("long").alias("rows"), F.col("files").cast("long").alias("files"))
+
+
+def pull_file_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Pull times that more than one landed price file holds, per file."""
+    return file_overlaps(tables.price_panel(spark, root))
+
+
 def snapshot_audit(spark: SparkSession, root: str) -> DataFrame:
     """Row, date, card, null and zero counts per landed price file."""
     return audit(tables.price_panel(spark, root))
