@@ -88,3 +88,13 @@ def test_recent_pull_dates(spark):
     df = panel(spark, [dict(id=i, day=d) for d in range(12) for i in range(2)])
     got = snapshot_jobs.recent_pull_dates(df, 3).collect()
     assert [r["rows"] for r in got] == [2, 2, 2] and got[0]["date_pulled"] > got[2]["date_pulled"]
+
+
+def test_read_catalog_json_lines(spark, tmp_path):
+    # made-up payloads for the test, one document per line
+    docs = [{"data": [{"id": 1, "name": "A"}, {"id": 2, "name": "B"}]}, {"data": [{"id": 3, "name": "C"}]}]
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "payloads.jsonl").write_text("\n".join(json.dumps(d) for d in docs) + "\n")
+    cards = files.read_catalog(spark, str(tmp_path / "lines"), pulled_at=dt.datetime(2025, 1, 1), json_lines=True)
+    got = sorted((r["id"], r["position"]) for r in cards.collect())
+    assert got == [(1, 0), (2, 1), (3, 0)]
