@@ -186,3 +186,26 @@ def test_quantile_bins_can_refuse_repeated_edges(spark):
     with pytest.raises(ValueError):
         prices.quantile_bins_of(df, q=4, duplicates="raise")
     assert prices.quantile_bins_of(df.where(F.col("id") >= 2), q=2, duplicates="raise").count() == 3
+
+
+def test_approx_quantiles_on_large_pulls_stay_within_rank_error(spark, data_dir):
+    import bisect
+    import collections
+    import os
+
+    root = os.path.join(data_dir, "sf0.1")
+    daily = P.daily_prices(spark.read.parquet(f"{root}/price_panel.parquet"))
+    values = collections.defaultdict(list)
+    for r in daily.where(F.col("price").isNotNull()).select("time_pulled", "price").collect():
+        values[r[0]].append(r[1])
+    got = prices.approx_quantiles(daily).collect()
+    assert len(got) == len(values)
+    for r in got:
+        s = sorted(values[r["time_pulled"]])
+        n = len(s)
+        assert r["count"] == n
+        for name, q in prices.APPROX_QUANTILES.items():
+            target = math.floor((n - 1) * q + 0.5)
+            lo, hi = bisect.bisect_left(s, r[name]), bisect.bisect_right(s, r[name]) - 1
+            assert lo <= hi, "returned value is not one of the pull's prices"
+            assert min(abs(i - target) for i in (lo, hi, min(max(target, lo), hi))) <= 0.01 * n
