@@ -39,21 +39,32 @@ def recent_store(spark: SparkSession, store: str, calendar: str, window: int = W
     return rows.select(*PRICE_PANEL_COLUMNS)
 
 
+ALERT_SCHEMA = ("alert STRING, rank INT, id BIGINT, name STRING, watch_score DOUBLE, volatility DOUBLE, "
+                "momentum DOUBLE, direction STRING, list_count BIGINT")
+
+
 def alerts_batch(store: str, calendar: str, alerts: str):
+    """foreachBatch writer: store the batch's files, refresh the alert lists, then log the batch.
+
+    The batch is logged last and on its own, so an empty alert list is still the newest answer
+    and a batch that failed half-way is redone on replay."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tagged = batch.withColumn("_file", F.col("source_file"))
         write_partitioned(tagged, store, ["_file"])
         write_partitioned(tagged.select("_file", "time_pulled").distinct(), calendar, ["_file"])
         current = alerts_from_watch(watch_table(recent_store(spark, store, calendar)))
-        write_partitioned(current.withColumn("batch_id", F.lit(batch_id)), alerts, ["batch_id"])
+        write_partitioned(current.withColumn("batch_id", F.lit(batch_id)), f"{alerts}/lists", ["batch_id"])
+        done = spark.createDataFrame([(batch_id,)], "batch_id BIGINT")
+        write_partitioned(done.withColumn("logged", F.lit(True)), f"{alerts}/batches", ["batch_id"])
     return write
 
 
 def start_watch_alerts(spark: SparkSession, landing: str, store: str, alerts: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, available_now: bool = True):
+                       max_files_per_trigger: int | None = None, available_now: bool = True,
+                       file_format: str = "parquet"):
     """Start the alert query. The store and its calendar live under ``store``."""
-    writer = (landed_stream(spark, landing, max_files_per_trigger).writeStream
+    writer = (landed_stream(spark, landing, max_files_per_trigger, file_format).writeStream
               .foreachBatch(alerts_batch(f"{store}/rows", f"{store}/calendar", alerts))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -61,8 +72,13 @@ def start_watch_alerts(spark: SparkSession, landing: str, store: str, alerts: st
 
 
 def latest_alerts(spark: SparkSession, alerts: str) -> DataFrame:
-    """The alert lists of the newest micro-batch."""
-    a = spark.read.parquet(alerts)
-    newest = a.agg(F.max("batch_id")).first()[0]
-    return a.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+    """The alert lists of the newest logged micro-batch (empty when it raised no alert)."""
+    newest = spark.read.parquet(f"{alerts}/batches").agg(F.max("batch_id")).first()[0]
+    try:
+        lists = spark.read.schema(ALERT_SCHEMA + ", batch_id BIGINT").parquet(f"{alerts}/lists")
+    except Exception as err:  # no batch has raised an alert yet
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], ALERT_SCHEMA)
+    return lists.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
 

@@ -30,3 +30,30 @@ def test_csv_files_stream_once_across_a_restart(spark, tmp_path):
     assert rows[1]["desc"] == "two\nlines" and rows[1]["set_price"] is None
     assert rows[3]["source_file"] == "daily_prices_2025_06_30.csv" and str(rows[3]["file_date"]) == "2025-06-30"
     assert [r[0] for r in ingest.read_undated(spark, report).collect()] == ["daily_prices_backup.csv"]
+
+
+def test_alerts_follow_the_newest_batch_even_when_it_is_empty(spark, tmp_path):
+    import datetime as dt
+
+    from cardlens.streaming import alerts
+
+    def day_file(d, prices):
+        t = dt.datetime(2025, 7, 1, 20) + dt.timedelta(days=d)
+        rows = [f"{i},C{i},x,S,S-{i},Rare,1.0,{p},10.0,{t.isoformat()}.000000,{t.date().isoformat()},"
+                f"daily_prices_{t.date().isoformat()}.csv,{t.isoformat()}.000000" for i, p in prices]
+        return _csv(rows)
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # made-up price files: card 1 triples over four pulls with steady returns, a "moving" alert only
+    for d, p in enumerate([1.0, 1.5, 2.5, 4.0]):
+        (landing / f"f{d}.csv").write_text(day_file(d, [(1, p)]))
+    base = str(tmp_path)
+    args = (spark, str(landing), f"{base}/store", f"{base}/alerts", f"{base}/ckpt")
+    alerts.start_watch_alerts(*args, max_files_per_trigger=4, file_format="csv").awaitTermination()
+    assert [(r["alert"], r["id"]) for r in alerts.latest_alerts(spark, f"{base}/alerts").collect()] == [("moving", 1)]
+    # three flat pulls follow: the window no longer shows a move, so the lists become empty
+    for d in range(4, 7):
+        (landing / f"f{d}.csv").write_text(day_file(d, [(1, 4.0)]))
+    alerts.start_watch_alerts(*args, max_files_per_trigger=4, file_format="csv").awaitTermination()
+    assert alerts.latest_alerts(spark, f"{base}/alerts").count() == 0
