@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,8 +38,9 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Checkpoints and job outputs go here, so that every executor can read them after a task
-    is retried elsewhere. When the session names no folder, the warehouse folder is used,
-    which on a cluster is shared storage as well.
+    is retried elsewhere. When the session names no folder, a cluster session uses the
+    warehouse folder, which is shared storage as well; a local session (one machine, no
+    executors elsewhere) uses a new scratch folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,8 +48,11 @@ def work_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_cardlens_checkpoints"
+        if sc.master.startswith("local"):
+            configured = tempfile.mkdtemp(prefix="cardlens-work-")
+        else:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            configured = warehouse.rstrip("/") + "/_cardlens_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
