@@ -27,6 +27,7 @@ def test_fixed_count_per_stratum_takes_md5_order(spark):
 
 
 def test_resolve_prefers_usable_answers_in_model_order(spark):
+    # made-up model answers and annotation rows for the test
     df = spark.createDataFrame([
         ("r", 1, 1, 0, "hosted-alpha", "one line"),
         ("r", 1, 1, 0, "hosted-beta", "Category: Starter\nJustification: x"),
@@ -47,6 +48,7 @@ def test_split_answer_strips_markers_and_cr(spark):
 
 
 def test_repair_examples(spark):
+    # made-up model answers and annotation rows for the test
     df = spark.createDataFrame([
         (1, None, "```", "Category: Board Breaker", None, "m", 1),
         (2, None, "Category: Board", "x", None, "m", 1),
@@ -58,6 +60,7 @@ def test_repair_examples(spark):
 
 
 def test_run_agreement_examples(spark):
+    # made-up model answers and annotation rows for the test
     df = spark.createDataFrame([
         (1, None, "Starter", None, None, "m", 1), (1, None, "Starter", None, None, "m", 2), (1, None, "Garnet", None, None, "m", 3),
         (2, None, "Starter", None, None, "m", 1), (2, None, None, None, None, "m", 2), (2, None, "Garnet", None, None, "m", 3),
@@ -67,6 +70,7 @@ def test_run_agreement_examples(spark):
 
 
 def test_label_log_upsert_replaces_on_rerun(spark, tmp_path):
+    # made-up model answers and annotation rows for the test
     rows = spark.createDataFrame([
         ("a", 1, 1, 0, "hosted-alpha", "Category: Board\nJustification: x"),
         ("b", 2, 1, 0, "hosted-alpha", "Category: Starter\nJustification: y")], RESP)
@@ -78,6 +82,7 @@ def test_label_log_upsert_replaces_on_rerun(spark, tmp_path):
 
 
 def test_breakdowns_join_steps_in_order(spark):
+    # made-up model answers and annotation rows for the test
     df = spark.createDataFrame([
         ("a", 1, 1, 2, "m", "second"), ("a", 1, 1, 1, "m", "first"), ("a", 1, 1, 1, "m", ""),
         ("a", 1, 1, 3, "m", None), ("b", 2, 1, 0, "m", "label only")], RESP)

@@ -16,6 +16,7 @@ PAIRS = "item1 BIGINT, item2 BIGINT, breakdown1 STRING, breakdown2 STRING, decis
 
 
 def judged(spark, rows):
+    # made-up judgments for the tests
     return spark.createDataFrame([(a, b, None, None, d) for a, b, d in rows], PAIRS)
 
 
