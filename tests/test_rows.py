@@ -119,3 +119,16 @@ def test_broadcast_only_small_tables(spark):
     plan_small = spark.range(1000).join(broadcast_if_small(small, 50), "id")._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" in plan_small
     assert broadcast_if_small(big, 50) is big
+
+
+def test_score_bucket_numbering_matches_a_sort(spark):
+    import random
+
+    from cardlens.operators.ranking import ordered_row_number, score_bucket
+    rnd = random.Random(2)
+    rows = [(i, float(rnd.choice([0.5, 1.0, 1.0, 2.5, rnd.random() * 10]))) for i in range(300)]
+    df = spark.createDataFrame(rows, "id BIGINT, score DOUBLE")
+    ranked = ordered_row_number(df, [F.desc("score"), F.asc("id")], score_bucket(df, "score", buckets=8), name="rank")
+    got = [r["id"] for r in sorted(ranked.collect(), key=lambda r: r["rank"])]
+    want = [i for i, _ in sorted(rows, key=lambda r: (-r[1], r[0]))]
+    assert got == want and sorted(r["rank"] for r in ranked.collect()) == list(range(1, 301))
