@@ -109,7 +109,7 @@ def near_links(fingerprints: DataFrame) -> DataFrame:
     # variants within one flipped bit that at least two fingerprints share
     balls = F.flatten(F.array(*(F.array(_kept("fp", i), *_flip(_kept("fp", i), _kept_bits(i))) for i in range(len(BLOCKS)))))
     shared = (fps.select("fp", F.explode(balls).alias("variant")).groupBy("variant")
-              .agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low != high").select("variant"))
+              .agg(F.count("*").alias("n")).where("n > 1").select("variant"))
     # who shares them: the kept bits of a fingerprint are the variant itself or one flip away from it
     around = _by_block(lambda i: [F.col("variant"), *_flip(F.col("variant"), _kept_bits(i))])
     exact = fps.select("fp", F.explode(_by_block(lambda i: [_kept("fp", i)])).alias("k")).select("fp", "k.*")
