@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A price string that is a plain decimal number: digits with an optional fractional part.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # The string that the catalog uses for a missing price.
 MISSING_PRICE_TEXTS = ("", "0.00")
@@ -38,7 +38,7 @@ def clean_price(c: str | Column) -> Column:
 def parse_ymd(c: str | Column) -> Column:
     """A YYYY-MM-DD string read as a calendar date; anything else (``bad``, ``0000-00-00``) is null."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 # A date written in a file name, as YYYY-MM-DD or YYYY_MM_DD (one separator throughout).
@@ -46,12 +46,11 @@ FILE_DATE_PATTERN = r"([0-9]{4})([-_])([0-9]{2})\2([0-9]{2})"
 
 
 def file_date(name: str | Column) -> Column:
-    """The first YYYY-MM-DD or YYYY_MM_DD date written in a file name, null when there is none."""
-    name = _col(name)
-    y = F.regexp_extract(name, FILE_DATE_PATTERN, 1)
-    m = F.regexp_extract(name, FILE_DATE_PATTERN, 3)
-    d = F.regexp_extract(name, FILE_DATE_PATTERN, 4)
-    return F.when(y != "", F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-MM-dd"))
+    """The first YYYY-MM-DD or YYYY_MM_DD calendar date written in a file name, null when there is
+    none. Digits of that form that are no date, such as 2025-13-40, are passed over."""
+    written = F.regexp_extract_all(_col(name), F.lit(FILE_DATE_PATTERN), F.lit(0))
+    dates = F.transform(written, lambda x: F.try_to_date(F.translate(x, "_", "-"), "yyyy-MM-dd"))
+    return F.get(F.filter(dates, lambda d: d.isNotNull()), F.lit(0))
 
 
 def month_start(d: str | Column) -> Column:
@@ -102,7 +101,9 @@ def day_ordinal(d: str | Column) -> Column:
 def epoch_nanos(ts: str | Column) -> Column:
     """Nanoseconds since the epoch of a naive timestamp read as UTC."""
     t = _col(ts).cast("timestamp_ntz")
-    return F.unix_micros(F.to_utc_timestamp(t.cast("timestamp"), "UTC")) * F.lit(1000)
+    # from the written date and time, so the session time zone plays no part
+    seconds = F.unix_date(t.cast("date")).cast("long") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60
+    return seconds * 1_000_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long") * 1000
 
 
 def lenient_timestamp(c: str | Column) -> Column:

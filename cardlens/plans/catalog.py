@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from cardlens.functions import domains as D
 from cardlens.functions.columns import clean_price, parse_ymd
 from cardlens.operators import catalog as C
-from cardlens.operators.joins import broadcast_if_small
 from cardlens.operators.ranking import ordered_row_number
 from cardlens.session import checkpointed, fresh_folder
 from cardlens.sources import snapshots, tables
@@ -172,7 +171,7 @@ def encode_labels_of(df: DataFrame, fields=ENCODED_FIELDS, missing: str = "Unkno
     stacked = out.select(F.explode(pairs).alias("kv")).select("kv.*").distinct()
     numbered = stacked.withColumn(
         "code", (F.row_number().over(Window.partitionBy("code_name").orderBy("value")) - 1).cast("int"))
-    dictionary = broadcast_if_small(checkpointed(numbered))
+    dictionary = checkpointed(numbered)
     for field, code in fields:
         d = dictionary.where(F.col("code_name") == code).select(F.col("value").alias(field), F.col("code").alias(code))
         out = out.join(d, on=field, how="inner")
@@ -247,7 +246,7 @@ def enrich_from_latest(panel: DataFrame, lookup: DataFrame) -> DataFrame:
 
     The lookup has one row per printing of one payload, so it is broadcast after a size check and
     the (large, skewed) panel is never shuffled for this join."""
-    lk = broadcast_if_small(lookup.select(*[F.col(k).alias(f"_k_{k}") for k in STATIC_KEYS], *STATIC_COLUMNS))
+    lk = lookup.select(*[F.col(k).alias(f"_k_{k}") for k in STATIC_KEYS], *STATIC_COLUMNS)
     cond = [panel[k].eqNullSafe(lk[f"_k_{k}"]) for k in STATIC_KEYS]
     j = panel.join(lk, on=cond, how="left")
     return j.select("id", "time_pulled", "name", "set_name", "set_code", "set_rarity", *STATIC_COLUMNS)

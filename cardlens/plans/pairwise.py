@@ -3,6 +3,8 @@ transitivity of majority preferences, comparison-pair generation and a preferenc
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +45,9 @@ DECISION_PATTERN = r"(?i)\btext\s*([12])\b"
 def judge_requests(pairs: DataFrame, template: str = JUDGE_TEMPLATE) -> DataFrame:
     """One judge request per pair: both breakdowns put into ``template`` and a request id hashed
     from the two item ids."""
-    prompt = F.replace(F.replace(F.lit(template), F.lit("{text1}"), F.coalesce("breakdown1", F.lit(""))),
-                       F.lit("{text2}"), F.coalesce("breakdown2", F.lit("")))
+    # the template is cut at its marks first, so a breakdown that holds such a mark stays as it is
+    breakdown = {"{text1}": F.coalesce("breakdown1", F.lit("")), "{text2}": F.coalesce("breakdown2", F.lit(""))}
+    prompt = F.concat(*(breakdown.get(x, F.lit(x)) for x in re.split(r"(\{text[12]\})", template)))
     return pairs.select(
         F.md5(F.concat_ws(":", F.col("item1").cast("string"), F.col("item2").cast("string"))).alias("request_id"),
         "item1", "item2", "breakdown1", "breakdown2", prompt.alias("prompt"))
@@ -237,8 +240,8 @@ def ring_pairs(items: DataFrame, key: str = "id", per_item: int = PAIRS_PER_ITEM
     steps = numbered.select(key, "i", F.explode(F.sequence(F.lit(1), F.lit(half))).alias("d"))
     steps = steps.withColumn("j", F.pmod(F.col("i") + F.col("d"), F.lit(n)))
     if reach % 2 == 1 and reach < n - 1:
-        # odd degree: add the opposite item for even-numbered positions
-        extra = numbered.where(F.col("i") % 2 == 0).select(key, "i", F.lit(0).alias("d"),
+        # odd degree: pair the first half of the ring with the second half
+        extra = numbered.where(F.col("i") < n // 2).select(key, "i", F.lit(0).alias("d"),
                                                             F.pmod(F.col("i") + F.lit(n // 2), F.lit(n)).alias("j"))
         steps = steps.unionByName(extra)
     other = numbered.select(F.col(key).alias("_other"), F.col("i").alias("j"))

@@ -462,26 +462,18 @@ def quantile_bins(spark: SparkSession, root: str, q: int = 10) -> DataFrame:
 APPROX_QUANTILES = {"p50": 0.5, "p95": 0.95, "p991": 0.991}
 
 
-def approx_quantiles(daily: DataFrame, accuracy: int = 10000, exact_below: int = 1000) -> DataFrame:
-    """Per pull: exact count and approximate quantiles within a rank error of 1% of n.
-
-    Large pulls use the mergeable ``percentile_approx`` sketch (rank error about n / accuracy,
-    plus one rank for its ceil-based rank rule). A pull of fewer than ``exact_below`` prices
-    cannot absorb that one rank, so it takes the exact nearest-rank path, which for such a pull
-    is cheap."""
-    priced = daily.where(F.col("price").isNotNull())
-    sizes = priced.groupBy("time_pulled").agg(F.count(F.lit(1)).alias("count"))
-    tagged = priced.join(sizes, on="time_pulled", how="inner")
-    small = tagged.where(F.col("count") < exact_below)
-    large = tagged.where(F.col("count") >= exact_below)
-    exact = Q.nearest_quantiles(small, ["time_pulled"], "price", APPROX_QUANTILES).withColumnRenamed("n", "count")
-    names = list(APPROX_QUANTILES)
-    approx = large.groupBy("time_pulled").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.percentile_approx("price", [APPROX_QUANTILES[k] for k in names], accuracy).alias("_q"))
-    approx = approx.select("time_pulled", "count", *[F.col("_q")[i].alias(k) for i, k in enumerate(names)])
-    return exact.select("time_pulled", "count", *names).unionByName(approx).select(
-        "time_pulled", F.col("count").cast("long").alias("count"), "p50", "p95", "p991")
+def approx_quantiles(daily: DataFrame, accuracy: int = 10000, grid: int = 1000) -> DataFrame:
+    """Per pull: exact count and approximate nearest-rank quantiles within a rank error of 1% of n.
+
+    The mergeable ``percentile_approx`` sketch is read at ``grid`` even steps, and each quantile takes
+    the step next to the middle of its exact rank, so pulls of any size go the same way."""
+    steps = F.percentile_approx("price", [i / grid for i in range(grid + 1)], accuracy)
+    pulls = (daily.where(F.col("price").isNotNull()).groupBy("time_pulled")
+             .agg(F.count(F.lit(1)).alias("count"), steps.alias("_q")))
+    rank = lambda q: F.floor((F.col("count") - 1) * F.lit(q) + F.lit(0.5))
+    return pulls.select("time_pulled", "count", *(
+        F.get("_q", F.round(grid * (rank(q) + 0.5) / F.col("count")).cast("int")).alias(name)
+        for name, q in APPROX_QUANTILES.items()))
 
 
 def approx_snapshot_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -160,7 +160,7 @@ def test_approx_quantiles_rank_error(spark):
     rnd = random.Random(3)
     vals = [round(rnd.lognormvariate(0, 1), 2) for _ in range(3000)]
     df = spark.createDataFrame([(i, 0, v) for i, v in enumerate(vals)], "id INT, time_pulled INT, price DOUBLE")
-    r = prices.approx_quantiles(df, exact_below=1000).first()
+    r = prices.approx_quantiles(df).first()
     s = sorted(vals)
     n = len(s)
     for name, q in prices.APPROX_QUANTILES.items():

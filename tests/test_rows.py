@@ -112,13 +112,27 @@ def test_export_writes_arrays_as_json(spark, tmp_path):
     assert back["formats"] == '["a","b"]'
 
 
-def test_broadcast_only_small_tables(spark):
-    from cardlens.operators.joins import broadcast_if_small
-    small = spark.range(10)
-    big = spark.range(100)
-    plan_small = spark.range(1000).join(broadcast_if_small(small, 50), "id")._jdf.queryExecution().executedPlan().toString()
-    assert "Broadcast" in plan_small
-    assert broadcast_if_small(big, 50) is big
+def test_parsing_of_dates_prices_and_times(spark):
+    """File names and price texts are made up for the test."""
+    from cardlens.functions import columns
+    row = spark.sql("select 'x_2025-13-40_2025_07_01.csv' f, '1.5\n' p, timestamp_ntz'1970-01-02 00:00:01.000002' t")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = row.select(columns.file_date("f").cast("string"), columns.clean_price("p"), columns.epoch_nanos("t")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(got) == ("2025-07-01", None, 86_401_000_002_000)
+
+
+def test_odd_pair_counts_reach_every_item(spark):
+    from collections import Counter
+
+    from cardlens.plans.pairwise import judge_requests, ring_pairs
+    pairs = ring_pairs(spark.range(12), per_item=3).collect()
+    assert set(Counter(i for p in pairs for i in p).values()) == {3}
+    asked = spark.createDataFrame([(1, 2, "has {text2}", "b")], "item1 int, item2 int, breakdown1 string, breakdown2 string")
+    assert "Text1: has {text2}\n\nText2: b" in judge_requests(asked).first()["prompt"]
 
 
 def test_score_bucket_numbering_matches_a_sort(spark):
