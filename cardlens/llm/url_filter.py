@@ -100,11 +100,11 @@ def filter_urls(pages: DataFrame, rules: Iterable[tuple[str, str]], topics: Iter
     judged = pages.withColumns({"host": host, "path": path})
     known = [host_rule(*r) for r in rules] + [topic_rule(t) for t in topics]
     counts = token_counts(judged, {t for r in known for t in r.tokens}) if known else {}
-    best = F.lit(None).cast("struct<length:int,rule:string,verdict:string>")
-    for at in range(0, len(known), rules_per_pass):
-        found = _judge(known[at:at + rules_per_pass], counts)("host", "path")
-        best = found if at == 0 else F.when(best.isNull() | (found["length"] > best["length"]) | (
-            (found["length"] == best["length"]) & (found["rule"] < best["rule"])), F.coalesce(found, best)).otherwise(best)
+    none = F.lit(None).cast("struct<length:int,rule:string,verdict:string>")
+    found = [_judge(known[at:at + rules_per_pass], counts)("host", "path") for at in range(0, len(known), rules_per_pass)]
+    longer = lambda x, y: (x["length"] > y["length"]) | ((x["length"] == y["length"]) & (x["rule"] < y["rule"]))
+    best = F.aggregate(F.array(none, *found), none, lambda kept, x: F.when(
+        x.isNotNull() & (kept.isNull() | longer(x, kept)), x).otherwise(kept))
     return (judged.withColumn("_found", best)
             .withColumns({"rule": F.col("_found.rule"), "verdict": F.coalesce("_found.verdict", F.lit("allow"))})
             .drop("_found"))
