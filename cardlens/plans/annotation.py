@@ -11,7 +11,7 @@ from cardlens.functions.columns import token_count, unicode_strip
 from cardlens.operators import panel as P
 from cardlens.operators.sampling import quantile_strata, take_per_stratum
 from cardlens.session import fresh_folder
-from cardlens.sources import tables
+from cardlens.sources import schemas, tables
 
 # The six category labels an annotation may carry.
 ALLOWED_LABELS = ["Starter", "Handtrap", "Extender", "Board Breaker", "Garnet", "None"]
@@ -247,6 +247,25 @@ def label_responses_to_log(spark: SparkSession, root: str) -> DataFrame:
     return log
 
 
+def updated_log(log: DataFrame, answers: DataFrame, panel: DataFrame) -> DataFrame:
+    """The annotation log with newly labelled answers: they replace its rows of the same card and run,
+    and all others stay. The card's name and text are those of its latest pull."""
+    texts = (panel.groupBy(F.col("id").alias("card_id"), "time_pulled").agg(F.min("name").alias("card_name"), F.min("desc").alias("card_text"))
+             .groupBy("card_id").agg(F.max_by(F.struct("card_name", "card_text"), "time_pulled").alias("t")))
+    new = (answers.select(F.col("item_id").alias("card_id"), "run", "model", F.col("raw_category").alias("category"), "justification")
+           .join(texts, "card_id", "left").select("*", "t.*"))
+    kept = log.join(new.select("card_id", "run"), ["card_id", "run"], "left_anti")
+    return kept.select(*log.columns).union(new.select(*log.columns))
+
+
+def label_log_update(spark: SparkSession, root: str) -> DataFrame:
+    """The existing annotation log continued with all new answers, written as the log's next version."""
+    out = fresh_folder(spark, "label_log")
+    updated_log(tables.label_log(spark, root), labelled_responses(tables.model_responses(spark, root)),
+                tables.price_panel(spark, root)).write.parquet(out)
+    return spark.read.schema(schemas.LABEL_LOG).parquet(out)
+
+
 # ---------------------------------------------------------------- breakdown chains
 
 def breakdowns(responses: DataFrame) -> DataFrame:
