@@ -34,26 +34,28 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return builder.getOrCreate()
 
 
+def default_folder(master: str, warehouse: str) -> str:
+    """Work folder of a session that names none: a new scratch folder on a single machine, else one in
+    the warehouse. A warehouse on local disk raises, since executors elsewhere could not read it."""
+    if master.startswith("local"):
+        return tempfile.mkdtemp(prefix="cardlens-work-")
+    if warehouse.startswith(("file:", "/")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share: "
+                         f"the warehouse {warehouse} is on local disk")
+    return warehouse.rstrip("/") + "/_cardlens_checkpoints"
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Checkpoints and job outputs go here, so that every executor can read them after a task
-    is retried elsewhere. When the session names no folder, a cluster session uses the
-    warehouse folder, which is shared storage as well; a local session (one machine, no
-    executors elsewhere) uses a new scratch folder.
-    """
+    is retried elsewhere."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        if sc.master.startswith("local"):
-            configured = tempfile.mkdtemp(prefix="cardlens-work-")
-        else:
-            warehouse = spark.conf.get("spark.sql.warehouse.dir")
-            configured = warehouse.rstrip("/") + "/_cardlens_checkpoints"
-    sc.setCheckpointDir(configured)
+    sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir", None)
+                        or default_folder(sc.master, spark.conf.get("spark.sql.warehouse.dir")))
     return sc.getCheckpointDir()
 
 
