@@ -3,11 +3,13 @@
     python -m cardlens list
     python -m cardlens run watch_list /data/cards --show 15
     python -m cardlens run snapshot_audit /data/cards --out /data/reports/audit --format csv
+    python -m cardlens run snapshot_history_append /data/cards --target /lake/prices
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from cardlens.jobs import jobs
@@ -24,6 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result here (the folder must not exist yet)")
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print when no --out is given")
+    run.add_argument("--target", help="continue the history, log or snapshot table kept in this folder")
     run.add_argument("--master", default=None, help="Spark master; the session's default when omitted")
     args = parser.parse_args(argv)
 
@@ -33,8 +36,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see 'python -m cardlens list'")
+    options = {"target": args.target} if args.target else {}
+    if options and "target" not in inspect.signature(registry[args.job]).parameters:
+        parser.error(f"job {args.job!r} keeps no table to continue")
     spark = build_session(args.master) if args.master else build_session()
-    result = registry[args.job](spark, args.tables)
+    result = registry[args.job](spark, args.tables, **options)
     if args.out:
         if args.format == "csv":
             from cardlens.sources.files import export_csv

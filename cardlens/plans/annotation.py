@@ -202,33 +202,30 @@ def labelled_responses(responses: DataFrame) -> DataFrame:
         repaired_label(F.col("category"), F.col("justification")).alias("category"), "justification")
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of the annotation log at ``path``, or an empty log when there is none."""
+def _written(spark: SparkSession, path: str) -> DataFrame:
+    """All rows ever written to the log at ``path``; none when it does not exist yet."""
     try:
-        versions = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except Exception as err:  # a missing folder is the first run
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-        return spark.createDataFrame([], LOG_SCHEMA)
-    newest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == newest).select(*LOG_COLUMNS)
+        return spark.createDataFrame([], f"{LOG_SCHEMA}, version INT")
+
+
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """The annotation log at ``path``: of every (item, run) the rows written last."""
+    last = F.max("version").over(Window.partitionBy("item_id", "run"))
+    return _written(spark, path).withColumn("_last", last).where("version = _last").select(*LOG_COLUMNS)
 
 
 def upsert_log(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
     """Replace the log's rows for every (item, run) in ``rows`` and append the rest.
 
-    Each upsert writes a new version partition, so the job never overwrites the data it reads
-    and a failed run leaves the previous version intact."""
-    current = read_log(spark, path)
-    kept = current.join(rows.select("item_id", "run"), on=["item_id", "run"], how="left_anti")
-    merged = kept.unionByName(rows.select(*LOG_COLUMNS))
-    try:
-        version = (spark.read.parquet(path).agg(F.max("version")).first()[0] or 0) + 1
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        version = 1
-    merged.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(path)
+    Only ``rows`` are written, as the next version; the files of earlier versions stay as they are, so
+    the cost of an update does not depend on the length of the log."""
+    version = (_written(spark, path).agg(F.max("version")).first()[0] or 0) + 1
+    (rows.select(*LOG_COLUMNS).withColumn("version", F.lit(version))
+     .write.mode("append").partitionBy("version").parquet(path))
     return read_log(spark, path)
 
 
@@ -237,13 +234,14 @@ def repaired_rows(log: DataFrame) -> DataFrame:
     return log.where(~F.col("raw_category").eqNullSafe(F.col("category")))
 
 
-def label_responses_to_log(spark: SparkSession, root: str) -> DataFrame:
-    """Labelling job: parsed and repaired answers upserted into the annotation log; a repair
-    report is written beside it."""
-    folder = fresh_folder(spark, "annotation_log")
+def label_responses_to_log(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Labelling job: parsed and repaired answers upserted into the annotation log in ``target``, or
+    into a new one without a target; each run adds its repair report to the table beside it."""
+    folder = target or fresh_folder(spark, "annotation_log")
     rows = labelled_responses(tables.model_responses(spark, root))
     log = upsert_log(spark, f"{folder}/log", rows)
-    repaired_rows(log).write.parquet(f"{folder}/repairs")
+    (repaired_rows(log).withColumn("reported_at", F.current_timestamp())
+     .write.mode("append").parquet(f"{folder}/repairs"))
     return log
 
 

@@ -45,9 +45,11 @@ SET_LEVEL_COLUMNS = ["card_id", "name", "set_name", "rarity", "rarity_code", "pr
                      "set_code", "num_printings", "num_rarities"]
 
 
-def set_level_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Narrow set-level snapshot per payload, written partitioned by pull and read back."""
-    out = fresh_folder(spark, "set_level_snapshot")
+def set_level_snapshot(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Narrow set-level snapshot per payload, written partitioned by pull and read back.
+
+    With a ``target``, the snapshot table there is continued: pulls it holds already are replaced."""
+    out = target or fresh_folder(spark, "set_level_snapshot")
     snapshots.write_snapshot(set_level_table(_feed(spark, root)), out)
     return snapshots.read_snapshot(spark, out, SET_LEVEL_COLUMNS)
 
@@ -332,8 +334,10 @@ def standardize_names(df: DataFrame, key: str, name: str, time: str) -> DataFram
     return df.join(latest, on=key, how="left").withColumn(name, F.col("_latest_name")).drop("_latest_name")
 
 
-def daily_catalog_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Daily catalog job: the 56-column snapshot written per pull and read back."""
-    out = fresh_folder(spark, "catalog_snapshot")
+def daily_catalog_snapshot(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Daily catalog job: the 56-column snapshot written per pull and read back.
+
+    With a ``target``, the snapshot table there is continued: pulls it holds already are replaced."""
+    out = target or fresh_folder(spark, "catalog_snapshot")
     snapshots.write_snapshot(catalog_snapshot(_feed(spark, root)), out)
     return snapshots.read_snapshot(spark, out, SNAPSHOT_COLUMNS)

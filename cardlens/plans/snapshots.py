@@ -69,9 +69,15 @@ def price_panel_csv_export(spark: SparkSession, root: str) -> DataFrame:
     return files.read_csv(spark, out, schemas.PRICE_PANEL)
 
 
-def snapshot_history_append(spark: SparkSession, root: str, mark: dt.date = HISTORY_MARK) -> DataFrame:
-    """Append the landed files dated after the mark to a history, reporting undated files."""
-    folder = fresh_folder(spark, "price_history")
-    rows, undated = files.append_new_snapshots(spark, tables.price_panel(spark, root), f"{folder}/history", mark)
-    undated.write.parquet(f"{folder}/undated_files")
+def snapshot_history_append(spark: SparkSession, root: str, mark: dt.date = HISTORY_MARK,
+                            target: str | None = None) -> DataFrame:
+    """Append newly landed files to the price history in ``target`` and list undated files beside it.
+
+    A history with rows goes on after its latest date, so a second run adds nothing; an empty one
+    starts after ``mark``. Without a target, a new history is started. Returns the appended rows."""
+    folder = target or fresh_folder(spark, "price_history")
+    held = files.latest_date(files.read_history(spark, f"{folder}/history", files.HISTORY_SCHEMA))
+    rows, undated = files.append_new_snapshots(spark, tables.price_panel(spark, root), f"{folder}/history", held or mark)
+    listed = files.read_history(spark, f"{folder}/undated_files", "source_file STRING")
+    undated.subtract(listed).write.mode("append").parquet(f"{folder}/undated_files")
     return rows

@@ -1,7 +1,10 @@
-"""Snapshot sinks: partitioned Parquet tables where a rerun of one pull replaces only its partition."""
+"""Snapshot sinks: partitioned Parquet tables where a rerun of one pull replaces only that pull."""
 
 from __future__ import annotations
 
+import datetime
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,16 +19,23 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> No
 
 
 def write_snapshot(df: DataFrame, path: str, time_col: str = "time_pulled") -> None:
-    """Write a snapshot partitioned by pull date and pull time.
+    """Add a snapshot to the table at ``path``, partitioned by pull date, pull time and run.
+
+    A later run of a pull takes the place of its earlier rows when the table is read; no file is
+    removed, so readers of the earlier rows are not disturbed.
 
     Rows are rebalanced by pull before writing: adaptive execution packs each pull into files of
     the advisory size and splits a pull that is larger, so a pull neither scatters into one small
     file per task nor lands in a single oversized task."""
     keyed = df.withColumn("pull_date", F.to_date(F.col(time_col))).withColumn(
-        "pull_id", F.date_format(F.col(time_col), "yyyyMMdd'T'HHmmss"))
-    write_partitioned(keyed.hint("rebalance", "pull_date", "pull_id"), path, ["pull_date", "pull_id"])
+        "pull_id", F.coalesce(F.date_format(F.col(time_col), "yyyyMMdd'T'HHmmss"), F.lit("none")))
+    run = f"{datetime.datetime.now(datetime.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    (keyed.hint("rebalance", "pull_date", "pull_id").withColumn("run", F.lit(run))
+     .write.mode("append").partitionBy("pull_date", "pull_id", "run").parquet(path))
 
 
 def read_snapshot(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a snapshot table back, dropping the partition helper columns."""
-    return spark.read.parquet(path).select(*columns)
+    """Read a snapshot table back: of every pull the rows of its latest run."""
+    rows = spark.read.parquet(path)
+    latest = rows.groupBy("pull_id").agg(F.max("run").alias("run"))
+    return rows.join(latest, ["pull_id", "run"], "left_semi").select(*columns)
