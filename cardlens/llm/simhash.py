@@ -153,7 +153,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     rows = checkpointed(docs.select("doc_id", fingerprint("text", shingle).alias("fp")))
     # each fingerprint becomes well over a hundred variants, so the partitions must not be merged by their size now
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    first = checkpointed(rows.repartition(parts, "fp").groupBy("fp").agg(F.min("doc_id").alias("first")))
+    first = checkpointed(rows.groupBy("fp").agg(F.min("doc_id").alias("first")).repartition(parts, "fp"))
     groups = components(near_links(first))
     tied = first.join(groups, first["fp"] == groups["node"], "left").select(
         "fp", "first", F.coalesce("component", "fp").alias("component"))
