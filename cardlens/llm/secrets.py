@@ -23,7 +23,8 @@ ASSIGN_MIN = 6
 # a run that is too short fails as a whole, so the least length can stand in the pattern
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-KEY40 = r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])"
+# an equals sign may stand before the key, as in NAME=key
+KEY40 = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])"
 ENDPOINT = r"https?://[^\s\"'<>]+"
 KINDS = ("assign", "access", "hex", "key40", "endpoint")
 # the sort of part that each kind supplies: weak candidates need another sort near them
