@@ -9,7 +9,7 @@ exactly by the two longest blocks that fit its ends; joining the blocks of a doc
 its maximal repeated runs. The first copy of a run, in order of doc_id and line, stays; lines that
 belong to a later copy go.
 
-A run counts if it has at least two lines, or one line of ``MIN_CHARS`` characters.
+A run counts if it has at least two lines, or one line that is not empty.
 
 Defined results: a null text stays null and a text without a line break is one line. A document that
 consists of later copies keeps its row with an empty text. Repeated rows with one id and text are one
@@ -24,13 +24,12 @@ from pyspark.sql import functions as F
 
 from cardlens.session import checkpointed
 
-MIN_CHARS = 30
 KEY = ["doc", "text_key"]
 
 
-def _line_ids(docs: DataFrame, min_chars: int) -> DataFrame:
+def _line_ids(docs: DataFrame) -> DataFrame:
     lines = F.transform(F.split("text", "\n", -1), lambda x: F.struct(
-        F.xxhash64(x).alias("rank"), (F.length(x) >= min_chars).alias("long")))
+        F.xxhash64(x).alias("rank"), (F.length(x) > 0).alias("filled")))
     return (docs.where(F.col("text").isNotNull())
             .select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), F.xxhash64("text").alias("text_key"),
                     F.posexplode(lines).alias("line", "x"))
@@ -45,10 +44,10 @@ def _repeated(suffixes: DataFrame) -> DataFrame:
     return suffixes.join(shared, "rank").withColumn("later", place != F.col("first")).drop("first")
 
 
-def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_runs(docs: DataFrame) -> DataFrame:
     """Maximal runs of lines that occur earlier in the corpus: (doc, text_key, start, end), end exclusive."""
-    suffixes = checkpointed(_repeated(_line_ids(docs, min_chars)))
-    blocks = suffixes.where("later and long").select(*KEY, "line", F.lit(1).alias("length"))
+    suffixes = checkpointed(_repeated(_line_ids(docs)))
+    blocks = suffixes.where("later and filled").select(*KEY, "line", F.lit(1).alias("length"))
     length, order = 1, Window.partitionBy(*KEY).orderBy("line")
     while True:
         # if a block of twice the length repeats, so do all suffixes between its halves: the row
@@ -67,9 +66,9 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     return parts.groupBy(*KEY, "run").agg(F.min("line").alias("start"), F.max(F.col("line") + F.col("length")).alias("end")).drop("run")
 
 
-def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with the later copies of repeated line runs deleted from ``text``."""
-    cuts = (repeated_runs(docs, min_chars).groupBy(*KEY)
+    cuts = (repeated_runs(docs).groupBy(*KEY)
             .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_cuts")))
     kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.exists("_cuts", lambda c: (c["start"] <= i) & (i < c["end"])))
     columns = {"text": F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))}
