@@ -2,15 +2,15 @@
 
 Every text is read as a template: numbers, names (capitalised words) and units of measure become
 typed placeholders; case is ignored elsewhere. Windows of template words are hash-joined with the windows of the benchmark.
-A hit counts only if the placeholders are filled consistently: one benchmark value always stands for
-one value of the document and the other way round, as in a question whose figures were swapped.
+A hit with other values counts only if the window holds ``min_literals`` ordinary words, and if the placeholders are filled consistently: one benchmark value always stands for
+one value of the document and the other way round, as in a question whose figures were swapped. Windows
+that a document repeats word for word count whatever they consist of.
 
 The benchmark's windows are looked up in blocks of at most ``BLOCK_WINDOWS``; every block is sent to
 the executors once and meets all documents, so what is sent is bounded for a benchmark of any size.
 
-Defined results: null and empty texts match nothing. Benchmark texts of fewer than ``min_literals``
-ordinary words cannot be told from common speech and match nothing; those shorter than a window are
-compared whole. Repeated benchmark rows are listed once; a null item id counts as -1.
+Defined results: null and empty texts match nothing, nor do benchmark texts without words. Benchmark
+texts shorter than a window are compared whole. Repeated benchmark rows are listed once; a null item id counts as -1.
 """
 
 from __future__ import annotations
@@ -35,12 +35,13 @@ UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram gr
 
 
 class Templates(NamedTuple):
-    """Benchmark windows of one length, sorted by hash."""
+    """Benchmark windows of one length, sorted by hash: of templates, or of the words themselves."""
 
     length: int
     hashes: np.ndarray
     items: np.ndarray
-    values: np.ndarray    # per window, the hashes of its placeholder values; 0 for ordinary words
+    values: np.ndarray | None   # per template window, the hashes of its placeholder values, 0 for
+                                # ordinary words; None for windows of the words themselves
 
 
 def _unit_hashes() -> np.ndarray:
@@ -62,7 +63,7 @@ def template(c: words.Chunk, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.where(slot > 0, slot.astype(np.uint64), c.hash), np.where(slot > 0, c.hash, np.uint64(0))
 
 
-def _windows(c: words.Chunk, shape: np.ndarray, value: np.ndarray, length: int, min_literals: int):
+def _windows(c: words.Chunk, shape: np.ndarray, value: np.ndarray, length: int, min_literals: int = 0):
     """Hashes of all windows, and which lie in one text and hold enough ordinary words."""
     hashes = words.run_hashes(shape, length)
     n = len(hashes)
@@ -76,18 +77,18 @@ def benchmark_templates(items: np.ndarray, texts: pa.Array, window: int, min_lit
     for c in words.chunks(texts):
         shape, value = template(c, units)
         size = np.bincount(c.row, minlength=len(c.bounds) - 1)
-        for length in np.unique(np.minimum(size, window)):
-            if length < min_literals:
-                continue
-            hashes, good = _windows(c, shape, value, int(length), min_literals)
-            at = np.flatnonzero(good & (np.minimum(size, window)[c.row[:len(hashes)]] == length))
-            found.setdefault(int(length), []).append(
-                (hashes[at], items[c.first + c.row[at]], value[at[:, None] + np.arange(length)]))
+        for length in np.unique(np.minimum(size, window)[size > 0]).tolist():
+            for exact in (True, False):
+                hashes, good = _windows(c, c.hash if exact else shape, value, length, 0 if exact else min_literals)
+                at = np.flatnonzero(good & (np.minimum(size, window)[c.row[:len(hashes)]] == length))
+                found.setdefault((length, exact), []).append(
+                    (hashes[at], items[c.first + c.row[at]], value[at[:, None] + np.arange(0 if exact else length)]))
     out = []
-    for length, parts in sorted(found.items()):
+    for (length, exact), parts in sorted(found.items()):
         hashes, owner, value = (np.concatenate(p) for p in zip(*parts, strict=True))
         order = np.argsort(hashes, kind="stable")
-        out.append(Templates(length, hashes[order], owner[order], value[order]))
+        if len(order):
+            out.append(Templates(length, hashes[order], owner[order], None if exact else value[order]))
     return out
 
 
@@ -105,15 +106,13 @@ def _matches(index: list[Templates], min_literals: int):
         for c in words.chunks(column):
             shape, value = template(c, units)
             for t in index:
-                hashes, good = _windows(c, shape, value, t.length, min_literals)
-                if not len(t.hashes) or not len(hashes):
-                    continue
+                exact = t.values is None
+                hashes, good = _windows(c, c.hash if exact else shape, value, t.length, 0 if exact else min_literals)
                 first = np.minimum(np.searchsorted(t.hashes, hashes), len(t.hashes) - 1)
                 for at in np.flatnonzero(good & (t.hashes[first] == hashes)).tolist():
                     mine, k, found = value[at:at + t.length], first[at], out[c.first + c.row[at]]
                     while k < len(t.hashes) and t.hashes[k] == hashes[at]:
-                        if t.items[k] not in found and (np.array_equal(mine, t.values[k])
-                                                        or consistent(t.values[k], mine)):
+                        if t.items[k] not in found and (exact or consistent(t.values[k], mine)):
                             found.append(int(t.items[k]))
                         k += 1
         return pa.array([sorted(x) for x in out], pa.list_(pa.int64()))
