@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.llm import (
+    alignment,
     chat,
     decontaminate,
     embedding_dedup,
     line_dedup,
+    neighbours,
     passage_dedup,
     secrets,
     segmentation,
     simhash,
     toxicity,
     url_filter,
+    whitening,
 )
 
 # verdict and host rule; everything else is left to the topic patterns
@@ -89,3 +92,18 @@ def secret_digests(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Two distinct sampled segmentations of every document."""
     return segmentation.sample_segmentations(_table(spark, folder, "documents"), segmentation.model_path())
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are."""
+    return alignment.aligned_documents(_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding vector along the leading 32 principal components, each with variance one."""
+    return whitening.whitened_components(_table(spark, folder, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding vector."""
+    return neighbours.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
