@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from cardlens.llm import words
 
 SAMPLES = 2
+CHUNK_BYTES = 250_000      # texts worked on at a time; their lattices take some two hundred times as much
 MODEL_FILE = "piece_bpe_32k.model"
 _SPACE = 32
 
@@ -271,34 +272,25 @@ def sample_chunk(pieces: Pieces, data: np.ndarray, bounds: np.ndarray, seeds: np
     return paths, below
 
 
-def _kind(k: int) -> pa.DataType:
-    one = pa.struct([("ids", pa.list_(pa.int32())), ("log_probability", pa.float64()), ("inclusion", pa.float64())])
-    return pa.struct([(f"s{i}", one) for i in range(k)])
-
-
 def _sampler(path: str, k: int):
-    kind = _kind(k)
-
-    def of(column: pa.Array, keys: pa.Array) -> pa.Array:
-        pieces, seeds = load_pieces(path), words.mix(keys.to_numpy().view(np.uint64))
-        done = []
-        for first, data, bounds in words.texts_of(column):
-            n = len(bounds) - 1
-            paths, below = sample_chunk(pieces, data, bounds, seeds[first:first + n], k)
-            fields = []
-            for i in range(k):
-                some = [p[i] if len(p) > i else None for p in paths]
-                ids = [p.ids if p else np.zeros(0, np.int32) for p in some]
-                log_p = np.array([p.chance.sum() if p else 0.0 for p in some])
+    """Batches of (doc_id, text, key) to a row for each sample, by chunks of few texts."""
+    def of(batches):
+        for batch in batches:
+            pieces, seeds = load_pieces(path), words.mix(batch.column("key").to_numpy().view(np.uint64))
+            for first, data, bounds in words.texts_of(batch.column("text"), CHUNK_BYTES):
+                n = len(bounds) - 1
+                paths, below = sample_chunk(pieces, data, bounds, seeds[first:first + n], k)
+                row = np.repeat(np.arange(n), [len(p) for p in paths])
+                drawn = [p for some in paths for p in some]
+                ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(p.ids) for p in drawn)]), pa.int32()),
+                                               pa.array(np.concatenate([p.ids for p in drawn]), pa.int32()))
+                log_p = np.array([p.chance.sum() for p in drawn])
                 with np.errstate(over="ignore"):
-                    inclusion = -np.expm1(-np.exp(log_p - np.array(below)))
-                lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
-                fields.append(pa.StructArray.from_arrays([lists, pa.array(log_p), pa.array(inclusion)], fields=list(kind[i].type),
-                                                         mask=pa.array([p is None for p in some])))
-            done.append(pa.StructArray.from_arrays(fields, fields=list(kind)))
-        return pa.concat_arrays(done) if done else pa.array([], kind)
-    one = "struct<ids:array<int>,log_probability:double,inclusion:double>"
-    return F.arrow_udf(of, "struct<" + ",".join(f"s{i}:{one}" for i in range(k)) + ">")
+                    inclusion = -np.expm1(-np.exp(log_p - np.array(below)[row]))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(first + row)), pa.array(np.concatenate([np.arange(len(p)) for p in paths]), pa.int32()),
+                     ids, pa.array(log_p), pa.array(inclusion)], ["doc_id", "sample", "ids", "log_probability", "inclusion"])
+    return of
 
 
 def model_path(folder: str | None = None) -> str:
@@ -309,9 +301,9 @@ def model_path(folder: str | None = None) -> str:
 def sample_segmentations(docs: DataFrame, path: str, k: int = SAMPLES) -> DataFrame:
     """Per document up to ``k`` rows: doc_id, sample (from 0, in the order drawn), ids,
     log_probability and inclusion."""
-    found = docs.select("doc_id", _sampler(path, k)("text", F.xxhash64("doc_id")).alias("s"))
-    return (found.select("doc_id", F.posexplode(F.array(*(f"s.s{i}" for i in range(k)))).alias("sample", "x"))
-            .where("x is not null").select("doc_id", "sample", "x.*"))
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
+    kind = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, sample int, ids array<int>, log_probability double, inclusion double"
+    return rows.mapInArrow(_sampler(path, k), kind)
 
 
 def decode(path: str):

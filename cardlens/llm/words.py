@@ -1,6 +1,6 @@
 """Word hashes of Arrow text batches, computed on whole byte buffers with NumPy.
 
-A batch is worked through in chunks of whole texts of a few megabytes, so memory does not depend on
+A batch is worked through in chunks of whole texts of half a megabyte, so memory does not depend on
 the size of a batch. A single longer text forms a chunk of its own.
 """
 
@@ -12,8 +12,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _POWERS: dict[str, np.ndarray] = {}
 
@@ -35,6 +36,14 @@ def lowered(data: np.ndarray) -> np.ndarray:
     return low
 
 
+def unused(table: DataFrame, name: str) -> str:
+    """``name``, with as many underscores in front as make it a name that no column of the table has."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 class Chunk(NamedTuple):
     """Whole texts of a batch and their words. ``first`` is the batch row of the first text."""
 
