@@ -106,14 +106,14 @@ def near_links(fingerprints: DataFrame) -> DataFrame:
 
     Not every such pair gets a link of its own, but its two ends are always connected."""
     fps = fingerprints.select("fp")
-    # variants within one flipped bit that at least two fingerprints share
-    balls = F.flatten(F.array(*(F.array(_kept("fp", i), *_flip(_kept("fp", i), _kept_bits(i))) for i in range(len(BLOCKS)))))
-    shared = (fps.select("fp", F.explode(balls).alias("variant")).groupBy("variant")
-              .agg(F.count("*").alias("n")).where("n > 1").select("variant"))
-    # who shares them: the kept bits of a fingerprint are the variant itself or one flip away from it
-    around = _by_block(lambda i: [F.col("variant"), *_flip(F.col("variant"), _kept_bits(i))])
     exact = fps.select("fp", F.explode(_by_block(lambda i: [_kept("fp", i)])).alias("k")).select("fp", "k.*")
-    met = (shared.select("variant", F.explode(around).alias("k")).select("variant", "k.*")
+    around = _per_block("block", lambda i: [F.col("key"), *_flip(F.col("key"), _kept_bits(i))])
+    # variants within one flipped bit that fingerprints with different kept bits share. Those with equal
+    # kept bits differ within the block, so they meet where another block is left out
+    shared = (exact.select("block", "key").distinct().select("block", F.explode(around).alias("key"))
+              .groupBy("block", "key").agg(F.count("*").alias("n")).where("n > 1").select("block", "key"))
+    # who shares them: the kept bits of a fingerprint are the variant itself or one flip away from it
+    met = (shared.select("block", F.col("key").alias("variant"), F.explode(around).alias("key"))
            .join(exact, ["block", "key"]).select("block", F.col("variant").alias("key"), "fp"))
     # blocks that are equal or one bit apart: all stay where they are, and those with an odd number
     # of bits also go to their neighbours
