@@ -147,24 +147,29 @@ def _tied(met: DataFrame, kind: str) -> DataFrame:
     return met.join(heads, place).select(F.col("fp").alias("a"), head.alias("b")).where("a != b")
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """Per row of ``docs``: doc_id, its fingerprint (64-bit number) and component_id, the smallest
-    doc_id that it reaches through fingerprints at most three bits apart."""
-    rows = checkpointed(docs.select("doc_id", fingerprint("text", shingle).alias("fp")))
+def _members(docs: DataFrame, shingle: int) -> DataFrame:
+    """Per row of ``docs``: doc_id, hash of the text, fingerprint, and of its group the smallest doc_id and hash."""
+    rows = checkpointed(docs.select("doc_id", F.xxhash64("text").alias("hash"), fingerprint("text", shingle).alias("fp")))
     # each fingerprint becomes well over a hundred variants, so the partitions must not be merged by their size now
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    first = checkpointed(rows.groupBy("fp").agg(F.min("doc_id").alias("first")).repartition(parts, "fp"))
+    first = checkpointed(rows.groupBy("fp").agg(F.min("doc_id").alias("id"), F.min("hash").alias("least")).repartition(parts, "fp"))
     groups = components(near_links(first))
     tied = first.join(groups, first["fp"] == groups["node"], "left").select(
-        "fp", "first", F.coalesce("component", "fp").alias("component"))
-    heads = tied.groupBy("component").agg(F.min("first").alias("component_id"))
-    return rows.join(tied.join(heads, "component").select("fp", "component_id"), "fp").select(
-        "doc_id", F.col("fp").alias("fingerprint"), "component_id")
+        "fp", "id", "least", F.coalesce("component", "fp").alias("component"))
+    heads = tied.groupBy("component").agg(F.min("id").alias("component_id"), F.min("least").alias("least"))
+    return rows.join(tied.select("fp", "component").join(heads, "component").drop("component"), "fp")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
+    """Per row of ``docs``: doc_id, its fingerprint (64-bit number) and component_id, the smallest
+    doc_id that it reaches through fingerprints at most three bits apart."""
+    return _members(docs, shingle).select("doc_id", F.col("fp").alias("fingerprint"), "component_id")
 
 
 def one_per_group(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """``docs`` with only the document of the smallest id of each near-duplicate group.
 
-    Rows without an id stay if no document of their group has one."""
-    extra = (near_duplicates(docs, shingle).where("doc_id != component_id").select("doc_id").distinct())
-    return docs.join(extra, "doc_id", "left_anti")
+    If no document of a group has an id, one text of it stays."""
+    stays = F.when(F.col("component_id").isNull(), F.col("hash") == F.col("least")).otherwise(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    extra = _members(docs, shingle).where(~stays).select(F.col("doc_id").alias("id"), "hash").distinct()
+    return docs.join(extra, docs["doc_id"].eqNullSafe(extra["id"]) & (F.xxhash64(docs["text"]) == extra["hash"]), "left_anti")

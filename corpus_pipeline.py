@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.llm import decontaminate, line_dedup, segmentation, simhash, toxicity
+from cardlens.llm import decontaminate, line_dedup, segmentation, simhash, toxicity, words
 from cardlens.session import fresh_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are more likely ordinary than toxic."""
     model = toxicity.learn(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return toxicity.with_score(docs, model, "_toxicity").where(F.col("_toxicity") < 0.5).drop("_toxicity")
+    score = words.unused(docs, "toxicity")
+    return toxicity.with_score(docs, model, score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
