@@ -133,7 +133,8 @@ def _search(vectors: DataFrame, queries: DataFrame, size: int, reach: int, k: in
     entries = lambda rows: (rows.select("*", F.explode(F.array(*(F.lit(p) for p in range(places)))).alias("place"))
                             .withColumn("value", _byte(F.col("place"))))
     looked_up = entries(queries).withColumn("value", F.explode(F.transform(near, lambda x: F.col("value").bitwiseXOR(x))))
-    met = (_blocks(entries(vectors), BLOCK, "v").join(_blocks(looked_up, QUERY_BLOCK, "q"), ["place", "value"])
+    # both sides grow with the table, so neither is ever broadcast
+    met = (_blocks(entries(vectors), BLOCK, "v").join(_blocks(looked_up, QUERY_BLOCK, "q").hint("merge"), ["place", "value"])
            .mapInArrow(_nearest(size, reach, k), "query_id long, vec_id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return met.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
