@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.llm import words
-from cardlens.session import checkpointed
+from cardlens.session import checkpointed, fresh_folder
 
 FILE_A, FILE_B = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # how the byte-level tokenizer cuts a text before it merges bytes
@@ -215,13 +215,11 @@ def _listed(a: np.ndarray, group_a: np.ndarray, b: np.ndarray, group_b: np.ndarr
 
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_overlaps")
-BLOCK_COLUMNS = ("part int, nth int, pairs array<long>, held array<long>, link_start array<long>, link_pair array<long>, link_times array<long>, "
-                 "doc_start array<long>, doc_word array<long>, doc_times array<long>, doc_id array<long>, groups_sha256 array<string>, "
-                 + ", ".join(f"{c} array<long>" for c in COUNTS))
 
 
-def align_texts(texts: list[str | None], tokenizers: tuple[Tokenizer, Tokenizer]) -> dict:
-    """Align a block of texts: its links, its words' links, and per text its words and counts."""
+def align_texts(texts: list[str | None], tokenizers: tuple[Tokenizer, Tokenizer]) -> tuple[np.ndarray, np.ndarray, dict]:
+    """Align a block of texts: its pairs of ids, how many texts hold each, and what the texts consist of
+    (the links of its words, the words of its texts, and counts per text)."""
     number: dict[str, int] = {}
     spelled = [[number.setdefault(w, len(number)) for w in _WORD.split(" " + t)] if t else [] for t in texts]
     found = align_words(list(number), tokenizers)
@@ -234,53 +232,57 @@ def align_texts(texts: list[str | None], tokenizers: tuple[Tokenizer, Tokenizer]
     links = product(held, found.links)
     groups = found.groups.__getitem__
     digest = [hashlib.sha256(b";".join(map(groups, x))).hexdigest() if x and ok else "" for x, ok in zip(spelled, whole, strict=True)]
-    return {"pairs": found.pairs, "held": np.bincount(links.column, minlength=len(found.pairs)),
-            "link_start": found.links.start, "link_pair": found.links.column, "link_times": found.links.value,
-            "doc_start": held.start, "doc_word": held.column, "doc_times": held.value,
-            "groups_sha256": digest} | {c: sums(getattr(found, c)) for c in COUNTS}
+    return found.pairs, np.bincount(links.column, minlength=len(found.pairs)), {
+        "link_start": found.links.start, "link_pair": found.links.column, "link_times": found.links.value,
+        "doc_start": held.start, "doc_word": held.column, "doc_times": held.value,
+        "groups_sha256": digest} | {c: sums(getattr(found, c)) for c in COUNTS}
+
+
+def _packed(columns: dict) -> bytes:
+    """Columns of any lengths as one compressed record."""
+    lists = {}
+    for name, values in columns.items():
+        values = values if isinstance(values, pa.Array) else pa.array(values)
+        if name not in (*COUNTS, "doc_id") and pa.types.is_integer(values.type):
+            values = values.cast(pa.int32())
+        lists[name] = pa.LargeListArray.from_arrays([0, len(values)], values)
+    record, sink = pa.RecordBatch.from_pydict(lists), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, record.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(record)
+    return sink.getvalue().to_pybytes()
 
 
 def _blocks(folder: str):
+    """Align the texts of a partition block by block."""
     def of(batches):
         from pyspark import TaskContext
         part, nth = TaskContext.get().partitionId(), 0
         tokenizers = load_tokenizers(folder)
         for batch in batches:
-            texts = batch.column("text")
+            texts, ids = batch.column("text"), batch.column("doc_id")
             for first, _, bounds in words.texts_of(texts, BLOCK_BYTES):
                 n = len(bounds) - 1
-                block = align_texts(texts.slice(first, n).to_pylist(), tokenizers)
-                block |= {"part": part, "nth": nth, "doc_id": batch.column("doc_id").slice(first, n)}
-                arrays = {k: pa.array([v]) if isinstance(v, int) else pa.LargeListArray.from_arrays(
-                    [0, len(v)], v if isinstance(v, pa.Array) else pa.array(v)) for k, v in block.items()}
-                yield pa.RecordBatch.from_arrays([_typed(arrays[k]) for k in _NAMES], _NAMES)
+                pairs, held, rest = align_texts(texts.slice(first, n).to_pylist(), tokenizers)
+                body = _packed(rest | {"doc_id": ids.slice(first, n)})
+                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([nth], pa.int32()), pa.array([pairs], pa.list_(pa.int64())),
+                                                  pa.array([held], pa.list_(pa.int64())), pa.array([body], pa.binary())], ["part", "nth", "pairs", "held", "body"])
                 nth += 1
     return of
 
 
-_NAMES = [c.split()[0] for c in BLOCK_COLUMNS.split(", ")]
-
-
-def _typed(column: pa.Array) -> pa.Array:
-    """The column in the types of BLOCK_COLUMNS."""
-    if pa.types.is_large_list(column.type):
-        return column.cast(pa.list_(pa.string() if pa.types.is_string(column.type.value_type) else pa.int64()))
-    return column.cast(pa.int32())
-
-
 def _scored(batches):
     """Per text of a block, the links that are the best of their id of A, and the sum of all links' counts."""
     for batch in batches:
         for row in range(len(batch)):
-            get = lambda name, row=row, batch=batch: batch.column(name)[row].values
-            array = lambda name, get=get: get(name).to_numpy(zero_copy_only=False)
-            links = Csr(array("link_start"), array("link_pair"), array("link_times"))
-            held = Csr(array("doc_start"), array("doc_word"), array("doc_times"))
-            n, found = len(held.start) - 1, []
+            record = pa.ipc.open_stream(batch.column("body")[row].as_buffer()).read_next_batch()
+            get = lambda name, record=record: record.column(name)[0].values
+            links = Csr(*(get(c).to_numpy() for c in ("link_start", "link_pair", "link_times")))
+            held = Csr(*(get(c).to_numpy() for c in ("doc_start", "doc_word", "doc_times")))
+            found = []
             for weight in ("best", "count"):
-                by_word = np.zeros(len(links.start) - 1, np.int64)
-                np.add.at(by_word, links.rows(), links.value * array(weight)[links.column] if len(links.column) else links.value)
-                by_text = np.zeros(n, np.int64)
+                of_pair = batch.column(weight)[row].values.to_numpy()
+                by_word, by_text = np.zeros(len(links.start) - 1, np.int64), np.zeros(len(held.start) - 1, np.int64)
+                np.add.at(by_word, links.rows(), links.value * of_pair[links.column])
                 np.add.at(by_text, held.rows(), by_word[held.column] * held.value)
                 found.append(pa.array(by_text))
             yield pa.RecordBatch.from_arrays([get("doc_id"), *(get(c) for c in COUNTS), *found, get("groups_sha256")],
@@ -302,8 +304,12 @@ def aligned_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
     that are their id's most frequent), count_sum (texts that hold each link, added up), groups_sha256.
 
     ``folder`` holds the files of both tokenizers; TOKENIZER_DIR names it by default."""
-    blocks = checkpointed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-                          .mapInArrow(_blocks(folder or os.environ["TOKENIZER_DIR"]), BLOCK_COLUMNS))
+    # the blocks are a written table, so a lost executor costs no tokenizing
+    path = fresh_folder(docs.sparkSession, "aligned")
+    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+     .mapInArrow(_blocks(folder or os.environ["TOKENIZER_DIR"]), "part int, nth int, pairs array<long>, held array<long>, body binary")
+     .write.parquet(path))
+    blocks = docs.sparkSession.read.parquet(path)
     totals = (blocks.select("part", "nth", F.posexplode("pairs").alias("at", "pair")).join(link_counts(blocks), "pair")
               .groupBy("part", "nth").agg(F.array_sort(F.collect_list(F.struct("at", "count", "best"))).alias("x"))
               .select("part", "nth", F.col("x.count").alias("count"), F.col("x.best").alias("best")))
