@@ -6,7 +6,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlens.plans import annotation, catalog, landed, ml, pairwise, prices, profiles, snapshots, status, timelines
+from cardlens.plans import (
+    annotation,
+    catalog,
+    events,
+    forecasts,
+    landed,
+    mentions,
+    ml,
+    pairwise,
+    prices,
+    profiles,
+    snapshots,
+    status,
+    timelines,
+    topics,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -108,4 +123,9 @@ def jobs() -> dict[str, Job]:
         "set_profile": profiles.set_profile,
         "family_key_terms": profiles.family_key_terms,
         "status_card_links": profiles.status_card_links,
+        "card_mention_network": mentions.card_mention_network,
+        "status_change_price_effect": events.status_change_price_effect,
+        "price_forecast": forecasts.price_forecast,
+        "card_topics": topics.card_topics,
+        "price_files_ingest": snapshots.price_files_of,
     }

@@ -83,3 +83,48 @@ def check_distinct_edges(edges: DataFrame, q: int, edge_col: str = "edges") -> N
     clashes = edges.where(F.size(edge_col) < q + 1).limit(1).count()
     if clashes:
         raise ValueError("repeated quantile edges: the values cannot be split into distinct bins")
+
+
+def values_at_ranks(df: DataFrame, value: str, ranks: Sequence[int], few: int = 10_000) -> dict[int, float]:
+    """The values at some places (from 0) of the ascending non-null values of a column.
+
+    Each round brackets every place by an approximate quantile on either side and counts what lies below
+    and between; the next round looks between them only. A bracket shrinks some thousandfold a round, and
+    the last ``few`` values are sorted here, so no task ever holds the column."""
+    found: dict[int, float] = {}
+    n = df.where(F.col(value).isNotNull()).count()
+    open_ = {r: (None, None, 0, n) for r in set(ranks)}       # bounds, values below them, values within
+    within = lambda low, high: F.col(value).isNotNull() if low is None else F.col(value).between(low, high)
+    while wide := {r: b for r, b in open_.items() if b[3] > few}:
+        accuracy, cuts = 10_000, []
+        for r, (low, high, below, size) in wide.items():
+            share = (r - below) / size
+            around = [F.lit(min(1.0, max(0.0, share + d / accuracy))) for d in (-2, 2)]
+            cuts.append(F.percentile_approx(F.when(within(low, high), F.col(value)), F.array(*around), accuracy))
+        edges = dict(zip(wide, df.agg(*(c.alias(f"c{i}") for i, c in enumerate(cuts))).first(), strict=True))
+        counts = df.agg(*(c for r, (a, b) in edges.items() for c in (
+            F.count_if(F.col(value) < a), F.count_if(F.col(value).between(a, b))))).first()
+        for i, (r, (a, b)) in enumerate(edges.items()):
+            below, size = counts[2 * i], counts[2 * i + 1]
+            if a == b and below <= r < below + size:
+                found[r] = a
+                del open_[r]
+            elif below <= r < below + size and size < wide[r][3]:
+                open_[r] = (a, b, below, size)
+            else:
+                raise ArithmeticError("approximate quantiles missed a rank")
+    for bounds in set(open_.values()):
+        low, high, below, _ = bounds
+        rows = sorted(x[0] for x in df.where(within(low, high)).select(value).collect())
+        found |= {r: rows[r - below] for r, b in open_.items() if b == bounds}
+    return found
+
+
+def distributed_quantiles(df: DataFrame, value: str, quantiles: Sequence[float]) -> tuple[int, list[float | None]]:
+    """Number of non-null values of a column and its exact linear quantiles, at any size."""
+    n = df.where(F.col(value).isNotNull()).count()
+    if not n:
+        return 0, [None] * len(quantiles)
+    places = [divmod((n - 1) * q, 1) for q in quantiles]
+    at = values_at_ranks(df, value, [min(int(i) + k, n - 1) for i, _ in places for k in (0, 1)])
+    return n, [at[int(i)] + f * (at[min(int(i) + 1, n - 1)] - at[int(i)]) for i, f in places]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardlens.operators import panel as P
 from cardlens.operators import quantiles as Q
 from cardlens.operators.ranking import ordered_row_number
-from cardlens.session import work_dir
+from cardlens.session import checkpointed, work_dir
 from cardlens.sources import tables
 
 WATCH_WINDOW = 4          # pulls in the recent window
@@ -322,14 +322,9 @@ def robust_bounds(changes: DataFrame, lo: float = 0.005, hi: float = 0.995,
     pct = (F.lit(100.0) * (F.col("price") - F.col("prev_price")) / F.col("prev_price")).alias("pct")
     p = changes.select(pct, "price")
     p = p.where(F.col("pct").isNotNull() & ~F.isnan("pct") & (F.abs("pct") != F.lit(float("inf"))))
-    scoped = p.select("pct", F.explode(
-        F.when(F.col("price") > above, F.array(F.lit("all"), F.lit("above_5"))).otherwise(F.array(F.lit("all")))
-    ).alias("scope"))
-    q = Q.linear_quantiles(scoped, ["scope"], "pct", {"lo": lo, "hi": hi})
-    spark = changes.sparkSession
-    scopes = spark.createDataFrame([("all",), ("above_5",)], "scope STRING")
-    out = scopes.join(q, on="scope", how="left")
-    return out.select("scope", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "lo", "hi")
+    p = checkpointed(p)
+    rows = [(scope, *Q.distributed_quantiles(part, "pct", (lo, hi))) for scope, part in (("all", p), ("above_5", p.where(F.col("price") > above)))]
+    return changes.sparkSession.createDataFrame([(scope, n, *bounds) for scope, n, bounds in rows], "scope STRING, n BIGINT, lo DOUBLE, hi DOUBLE")
 
 
 def robust_change_bounds(spark: SparkSession, root: str) -> DataFrame:

@@ -73,11 +73,17 @@ def snapshot_history_append(spark: SparkSession, root: str, mark: dt.date = HIST
                             target: str | None = None) -> DataFrame:
     """Append newly landed files to the price history in ``target`` and list undated files beside it.
 
-    A history with rows goes on after its latest date, so a second run adds nothing; an empty one
-    starts after ``mark``. Without a target, a new history is started. Returns the appended rows."""
+    The history begins after ``mark`` and holds each file once, late ones included, so a second run adds
+    nothing. Without a target, a new history is started. Returns the appended rows."""
     folder = target or fresh_folder(spark, "price_history")
-    held = files.latest_date(files.read_history(spark, f"{folder}/history", files.HISTORY_SCHEMA))
-    rows, undated = files.append_new_snapshots(spark, tables.price_panel(spark, root), f"{folder}/history", held or mark)
+    rows, undated = files.append_new_snapshots(spark, tables.price_panel(spark, root), f"{folder}/history", mark)
     listed = files.read_history(spark, f"{folder}/undated_files", "source_file STRING")
     undated.subtract(listed).write.mode("append").parquet(f"{folder}/undated_files")
     return rows
+
+
+def price_files_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel rows of all price CSV files of a folder; files without a header are written to a report."""
+    rows, unread = files.read_price_files(spark, folder)
+    unread.write.parquet(fresh_folder(spark, "price_files_without_header"))
+    return rows
