@@ -37,7 +37,7 @@ from cardlens.session import checkpointed, fresh_folder
 FILE_A, FILE_B = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # how the byte-level tokenizer cuts a text before it merges bytes
 SPLIT_A = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-BLOCK_BYTES = 3_000_000
+BLOCK_BYTES = 1_000_000
 # a word begins with the space in front of it; further white space belongs to the word before
 _WORD = re.compile(r"(?<=\S)(?= +\S)")
 
