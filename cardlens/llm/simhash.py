@@ -5,7 +5,7 @@ block that holds one of the differing bits, two fingerprints at distance 3 diffe
 the bits that are kept, so they meet when both emit every variant within one flipped bit. Only the
 variants that two fingerprints share go on.
 
-Fingerprints that share a variant are not paired off. They are linked through the blocks left out:
+Where many fingerprints share a variant, they are not paired off. They are linked through the blocks left out:
 those with an equal block, or with blocks one bit apart, are within distance 3 by construction, and
 each is tied to one representative. The one case that this leaves, three differing bits in a single
 block, is found the same way among fingerprints that agree in all other bits. Every link is checked
@@ -31,6 +31,7 @@ from cardlens.session import checkpointed
 SHINGLE = 3
 MAX_BITS = 3                                   # the ball hashing below is laid out for this distance
 BLOCKS = ((0, 21), (21, 21), (42, 22))         # first bit and width
+FEW = 16                                       # so many fingerprints of one place are compared directly
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _BITS = (np.arange(256)[:, None] >> np.arange(8)) & 1
 _BYTE = np.arange(8) * 256
@@ -84,10 +85,14 @@ def _by_block(make) -> Column:
     return F.flatten(F.array(*(tagged(i) for i in range(len(BLOCKS)))))
 
 
-def _odd(fp: str, block: Column) -> Column:
+def _mask() -> Column:
+    """The bits of the row's block."""
+    return F.element_at(F.array(*(F.lit(_signed(_block_mask(i))) for i in range(len(BLOCKS)))), F.col("block") + 1)
+
+
+def _odd(fp: str) -> Column:
     """Whether the block of a fingerprint has an odd number of bits set."""
-    masks = F.element_at(F.array(*(F.lit(_signed(_block_mask(i))) for i in range(len(BLOCKS)))), block + 1)
-    return F.bit_count(F.col(fp).bitwiseAND(masks)) % 2 == 1
+    return F.bit_count(F.col(fp).bitwiseAND(_mask())) % 2 == 1
 
 
 def _per_block(block: str, make) -> Column:
@@ -115,19 +120,31 @@ def near_links(fingerprints: DataFrame) -> DataFrame:
     # who shares them: the kept bits of a fingerprint are the variant itself or one flip away from it
     met = (shared.select("block", F.col("key").alias("variant"), F.explode(around).alias("key"))
            .join(exact, ["block", "key"]).select("block", F.col("variant").alias("key"), "fp"))
-    # blocks that are equal or one bit apart: all stay where they are, and those with an odd number
-    # of bits also go to their neighbours
-    near = met.select("block", "key", "fp", F.explode(F.when(
-        _odd("fp", F.col("block")), _per_block("block", lambda i: [F.col("fp"), *_flip(F.col("fp"), _block_bits(i))]))
+    # blocks that are equal: all are tied to one fingerprint, which alone goes on if the place has others
+    place = ["block", "key", "at"]
+    met = met.withColumn("at", F.col("fp").bitwiseAND(_mask()))
+    heads = met.groupBy(*place).agg(F.min("fp").alias("head"), F.count("*").alias("n"))
+    equal = met.join(heads.where("n > 1"), place).select(F.col("fp").alias("a"), F.col("head").alias("b")).where("a != b")
+    sizes = heads.groupBy("block", "key").agg(F.count("*").alias("blocks")).where("blocks > 1")
+    others = heads.select("block", "key", F.col("head").alias("fp")).join(sizes, ["block", "key"])
+    # a few blocks are compared within their place, which yields only those that are near
+    nearby = F.flatten(F.transform("all", lambda x, i: F.transform(
+        F.filter(F.slice("all", i + 2, FEW), lambda y: F.bit_count(x.bitwiseXOR(y)) <= MAX_BITS), lambda y: F.struct(x.alias("a"), y.alias("b")))))
+    compared = (others.where(F.col("blocks") <= FEW).groupBy("block", "key").agg(F.collect_list("fp").alias("all"))
+                .select(F.explode(nearby).alias("link")).select("link.a", "link.b"))
+    # of many blocks, those one bit apart meet: all stay where they are, and those with an odd number of bits
+    # also go to their neighbours
+    near = others.where(F.col("blocks") > FEW).select("block", "key", "fp", F.explode(F.when(
+        _odd("fp"), _per_block("block", lambda i: [F.col("fp"), *_flip(F.col("fp"), _block_bits(i))]))
         .otherwise(F.array("fp"))).alias("at"))
     # same kept bits, three differing bits in the block: odd blocks move by one bit, even ones by two
     same = exact.groupBy("block", "key").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low != high")
     two = lambda i: [F.lit(_signed(1 << a | 1 << b)).bitwiseXOR(F.col("fp")) for a in _block_bits(i) for b in _block_bits(i) if a < b]
     far = (exact.join(same.select("block", "key"), ["block", "key"])
            .select("block", "key", "fp", F.explode(F.when(
-               _odd("fp", F.col("block")), _per_block("block", lambda i: _flip(F.col("fp"), _block_bits(i))))
+               _odd("fp"), _per_block("block", lambda i: _flip(F.col("fp"), _block_bits(i))))
                .otherwise(_per_block("block", two))).alias("at")))
-    return (_tied(near, "near").union(_tied(far, "far"))
+    return (equal.union(compared).union(_tied(near, "near")).union(_tied(far, "far"))
             .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS).distinct())
 
 
@@ -135,10 +152,9 @@ def _tied(met: DataFrame, kind: str) -> DataFrame:
     """Tie the fingerprints that met at one place to one of them.
 
     ``near``: the representative did not move to get there. ``far``: it is of the other parity."""
-    masks = F.element_at(F.array(*(F.lit(_signed(_block_mask(i))) for i in range(len(BLOCKS)))), F.col("block") + 1)
     place = ["block", "key", "at"]
-    met = met.select("block", "key", F.col("at").bitwiseAND(masks).alias("at"), "fp",
-                     _odd("fp", F.col("block")).alias("odd"))
+    met = met.select("block", "key", F.col("at").bitwiseAND(_mask()).alias("at"), "fp",
+                     _odd("fp").alias("odd"))
     heads = met.groupBy(*place).agg(F.min(F.when(~F.col("odd"), F.col("fp"))).alias("even"),
                                     F.min(F.when(F.col("odd"), F.col("fp"))).alias("uneven"),
                                     F.count("*").alias("n")).where("n > 1")
