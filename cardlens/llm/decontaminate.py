@@ -9,7 +9,8 @@ that a document repeats word for word count whatever they consist of.
 The benchmark's windows are looked up in blocks of at most ``BLOCK_WINDOWS``; every block is sent to
 the executors once and meets all documents, so what is sent is bounded for a benchmark of any size.
 
-Defined results: null and empty texts match nothing, nor do benchmark texts without words. Benchmark
+Defined results: null and empty texts match nothing, nor do benchmark texts under three words, which
+``too_short`` lists. Benchmark
 texts shorter than a window are compared whole. Repeated benchmark rows are listed once; a null item id counts as -1.
 """
 
@@ -26,6 +27,7 @@ from cardlens.llm import words
 
 WINDOW = 10
 MIN_LITERALS = 6
+MIN_WORDS = 3       # shorter benchmark texts, such as "Yes", would match nearly anything
 BLOCK_WINDOWS = 500_000
 
 # units of measure and currencies that count as placeholders
@@ -77,7 +79,7 @@ def benchmark_templates(items: np.ndarray, texts: pa.Array, window: int, min_lit
     for c in words.chunks(texts):
         shape, value = template(c, units)
         size = np.bincount(c.row, minlength=len(c.bounds) - 1)
-        for length in np.unique(np.minimum(size, window)[size > 0]).tolist():
+        for length in np.unique(np.minimum(size, window)[size >= min(MIN_WORDS, window)]).tolist():
             for exact in (True, False):
                 hashes, good = _windows(c, c.hash if exact else shape, value, length, 0 if exact else min_literals)
                 at = np.flatnonzero(good & (np.minimum(size, window)[c.row[:len(hashes)]] == length))
@@ -137,6 +139,12 @@ def matched_items(benchmark: DataFrame, window: int = WINDOW, min_literals: int
     return F.array_sort(out) if blocks > 1 else out
 
 
+def too_short(benchmark: DataFrame) -> DataFrame:
+    """The benchmark rows with too few words to be looked for."""
+    count = F.arrow_udf(lambda texts: pa.array(np.concatenate([np.zeros(0, int), *(np.bincount(c.row, minlength=len(c.bounds) - 1) for c in words.chunks(texts))])), "long")
+    return benchmark.where(count("text") < MIN_WORDS)
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """Documents that hold benchmark questions, with the ids of the questions."""
     return (docs.select("doc_id", matched_items(benchmark, **options).alias("item_ids"))
