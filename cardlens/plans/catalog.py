@@ -246,8 +246,8 @@ def static_lookup(feed: DataFrame) -> DataFrame:
 def enrich_from_latest(panel: DataFrame, lookup: DataFrame) -> DataFrame:
     """Left-join static columns onto every panel row; keys match null to null.
 
-    The lookup has one row per printing of one payload, so it is broadcast after a size check and
-    the (large, skewed) panel is never shuffled for this join."""
+    The lookup has one row per printing of one payload. Adaptive execution broadcasts it while it is
+    small and shuffles both sides beyond that."""
     lk = lookup.select(*[F.col(k).alias(f"_k_{k}") for k in STATIC_KEYS], *STATIC_COLUMNS)
     cond = [panel[k].eqNullSafe(lk[f"_k_{k}"]) for k in STATIC_KEYS]
     j = panel.join(lk, on=cond, how="left")
