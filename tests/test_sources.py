@@ -32,6 +32,16 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path, data_dir):
     assert back2.exceptAll(odd).count() == 0 and odd.exceptAll(back2).count() == 0
 
 
+def test_csv_export_stores_repeated_texts_once(spark, tmp_path):
+    # made-up rows for the test: one card text in many pulls
+    text = "When this card is summoned: draw a card. " * 10
+    df = panel(spark, [dict(id=1, day=d, desc=text) for d in range(300)])
+    files.export_csv(df.coalesce(1), str(tmp_path / "export"))
+    assert sum(f.stat().st_size for f in (tmp_path / "export").iterdir()) < 300 * len(text) / 5
+    back = files.read_csv(spark, str(tmp_path / "export"), schemas.PRICE_PANEL)
+    assert back.count() == 300 and back.exceptAll(df).count() == 0
+
+
 def test_latest_landed_file_and_empty_error(spark):
     df = panel(spark, [dict(id=1, day=3, source_file="daily_prices_2025-07-04.csv", landed_at=dt.datetime(2025, 7, 4)),
                        dict(id=1, day=1, source_file="daily_prices_2025-07-02.csv", landed_at=dt.datetime(2025, 7, 9))])
