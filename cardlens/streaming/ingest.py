@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.functions.columns import file_date
+from cardlens.session import checkpointed
 from cardlens.sources import schemas
 from cardlens.sources.snapshots import write_partitioned
 
@@ -34,12 +35,15 @@ def landed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
 
 
 def ingest_batch(sink: str, report: str):
-    """foreachBatch writer: dated rows to the sink, undated file names to the report."""
+    """foreachBatch writer: dated rows to the sink, undated file names to the report.
+
+    Dates are read from the batch's few file names, not from the name in each of its rows."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("file_date", file_date(F.col("source_file"))).withColumn(
-            "batch_id", F.lit(batch_id))
-        write_partitioned(tagged.where(F.col("file_date").isNotNull()), sink, ["batch_id"])
-        undated = tagged.where(F.col("file_date").isNull()).select("source_file", "batch_id").distinct()
+        names = checkpointed(batch.select("source_file").distinct().withColumn("file_date", file_date("source_file")))
+        dated = F.broadcast(names.where(F.col("file_date").isNotNull()))
+        rows = batch.join(dated, "source_file").select(*schemas.PRICE_PANEL_COLUMNS, "file_date")
+        write_partitioned(rows.withColumn("batch_id", F.lit(batch_id)), sink, ["batch_id"])
+        undated = names.where(F.col("file_date").isNull()).select("source_file", F.lit(batch_id).alias("batch_id"))
         write_partitioned(undated, report, ["batch_id"])
     return write
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from cardlens.sources import schemas
 from cardlens.streaming import ingest
+from tests.builders import panel
 
 
 def _csv(rows):
@@ -57,3 +58,13 @@ def test_alerts_follow_the_newest_batch_even_when_it_is_empty(spark, tmp_path):
         (landing / f"f{d}.csv").write_text(day_file(d, [(1, 4.0)]))
     alerts.start_watch_alerts(*args, max_files_per_trigger=4, file_format="csv").awaitTermination()
     assert alerts.latest_alerts(spark, f"{base}/alerts").count() == 0
+
+
+def test_file_dates_are_read_once_per_file(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(ingest, "write_partitioned", lambda df, path, cols: written.append(df))
+    ingest.ingest_batch("sink", "report")(panel(spark, [dict(id=i, day=i % 2) for i in range(6)]), 0)
+    rows, undated = written
+    assert "regexp_extract_all" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r["source_file"][13:23], str(r["file_date"])) for r in rows.collect()} == {(d, d) for d in ("2025-07-01", "2025-07-02")}
+    assert rows.count() == 6 and undated.count() == 0
