@@ -21,6 +21,7 @@ from cardlens.streaming.ingest import landed_stream
 
 
 WINDOW = 4
+OPEN_FILES = 32   # a task that meets more source files than this sorts the rest of its rows by file
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
@@ -49,7 +50,9 @@ def alerts_batch(store: str, calendar: str, alerts: str):
     The batch is logged last and on its own, so an empty alert list is still the newest answer
     and a batch that failed half-way is redone on replay."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark = batch.sparkSession   # the stream's own session: its settings reach no other query
+        # a landed file holds a few source files, so their partitions are written side by side, unsorted
+        spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES)
         tagged = batch.withColumn("_file", F.col("source_file"))
         write_partitioned(tagged, store, ["_file"])
         write_partitioned(tagged.select("_file", "time_pulled").distinct(), calendar, ["_file"])

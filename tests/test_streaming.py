@@ -68,3 +68,14 @@ def test_file_dates_are_read_once_per_file(spark, monkeypatch):
     assert "regexp_extract_all" not in rows._jdf.queryExecution().optimizedPlan().toString()
     assert {(r["source_file"][13:23], str(r["file_date"])) for r in rows.collect()} == {(d, d) for d in ("2025-07-01", "2025-07-02")}
     assert rows.count() == 6 and undated.count() == 0
+
+
+def test_alert_store_is_written_without_sorting(spark, tmp_path):
+    from cardlens.streaming import alerts
+
+    stream = spark.newSession()
+    alerts.alerts_batch(*(str(tmp_path / x) for x in ("rows", "calendar", "alerts")))(
+        panel(stream, [dict(id=i, day=i % 3) for i in range(6)]), 0)
+    assert int(stream.conf.get("spark.sql.maxConcurrentOutputFileWriters")) == alerts.OPEN_FILES
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) == 0
+    assert alerts.read_store(spark, str(tmp_path / "rows")).count() == 6
