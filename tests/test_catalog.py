@@ -104,3 +104,14 @@ def test_first_printing_drops_cards_without_dates(spark):
                              misc_info=[misc("2019-05-01")])])
     rows = catalog.first_printings(feed).collect()
     assert [(r["card_id"], r["set_index"], str(r["tcg_date"])) for r in rows] == [(2, 0, "2019-05-01")]
+
+
+def test_snapshot_moves_each_element_once(spark):
+    feed = card(spark, [dict(id=1, position=0, card_sets=[card_set()], misc_info=[misc("2020-01-01")])])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:   # as with tables too large to broadcast: the elements and the card names are shuffled by card
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = catalog.catalog_snapshot(feed)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning") == 2
